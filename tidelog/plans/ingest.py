@@ -91,6 +91,12 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
     if ledger is not None:
         pending = pending.join(ledger.select("file_path"), "file_path", "left_anti")
 
+    tables = [r["table_path"] for r in pending.select("table_path").distinct().collect()]
+    if not tables:
+        empty = spark.createDataFrame([], "file_path string, table_path string, kind string, "
+                                          "stamp string, records bigint")
+        return {"ingested": empty, "rejected": rejected, "ledger": ledger_path}
+
     # Parse once into a schema-free table partitioned by table path, so each
     # table's pass reads only its own records.
     work = work_root or session.work_dir(spark, "ingest")
@@ -106,7 +112,6 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
     )
     report_rows = report.persist()
 
-    tables = [r["table_path"] for r in pending.select("table_path").distinct().collect()]
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for tpath in sorted(tables):
         files = pending.where(F.col("table_path") == tpath)
@@ -125,9 +130,7 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
             .write.mode("append")
             .parquet(ledger_path)
         )
-    result = spark.read.parquet(ledger_path).where(F.col("run_id") == run_id) if tables else (
-        report_rows.limit(0).select("file_path", "table_path", "kind", "stamp", "records")
-    )
+    result = spark.read.parquet(ledger_path).where(F.col("run_id") == run_id)
     return {
         "ingested": result.select("file_path", "table_path", "kind", "stamp", "records"),
         "rejected": rejected,

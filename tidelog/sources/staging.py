@@ -67,8 +67,9 @@ def from_directory(spark: SparkSession, root: str, uri_root: str | None = None)
     return split_files(raw, root, uri_root)
 
 
-def split_files(raw: DataFrame, root: str, uri_root: str | None = None) -> Staging:
-    """Objects and records from whole-file text rows (``value`` plus the
+def file_lines(raw: DataFrame, root: str, uri_root: str | None = None) -> DataFrame:
+    """One row per file: ``file_path, size_bytes, landed_at, lines`` (its
+    records, header first) from whole-file text rows (``value`` plus the
     ``_metadata`` of a file source); works on streaming DataFrames too."""
     files = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -78,6 +79,12 @@ def split_files(raw: DataFrame, root: str, uri_root: str | None = None) -> Stagi
     )
     if uri_root is not None:
         files = files.withColumn("file_path", rebase(F.col("file_path"), root, uri_root))
+    return files
+
+
+def split_files(raw: DataFrame, root: str, uri_root: str | None = None) -> Staging:
+    """Objects and records from whole-file text rows (see :func:`file_lines`)."""
+    files = file_lines(raw, root, uri_root)
     objects = files.select(
         "file_path", "size_bytes", "landed_at",
         F.when(F.size("lines") > 0, F.element_at("lines", 1)).alias("header"),
@@ -188,3 +195,17 @@ def header_columns(files: DataFrame) -> list[str]:
             if n is not None and n not in out:
                 out.append(n)
     return out
+
+
+def accepted_records(files: DataFrame) -> DataFrame:
+    """Long-form records (as :func:`parsed`) of accepted files straight from
+    per-file rows with ``lines``; no join, so it also runs on a stream."""
+    objects = files.withColumn("header", F.when(F.size("lines") > 0, F.element_at("lines", 1)))
+    acc = accepted(objects)
+    return acc.select(
+        "table_path", "file_path", "kind", "stamp", csv.header_names("header").alias("names"),
+        F.posexplode("lines").alias("pos", "text"),
+    ).where("pos > 0").select(
+        "table_path", "file_path", (F.col("pos") - 1).cast("long").alias("record_no"), "kind", "stamp",
+        "names", csv.fields("text").alias("fields"),
+    )
