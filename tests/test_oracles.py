@@ -16,7 +16,7 @@ def _query(name):
 
 
 @pytest.mark.parametrize("name", sorted(sql.all_sql()))
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
 def test_matches_sql(spark, name, size):
     from tests.conftest import data_dir
 

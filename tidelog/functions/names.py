@@ -95,11 +95,27 @@ def stamp_instant(stamp: str | Column) -> Column:
     """The stamp as a zone-free ``timestamp_ntz``; NULL unless it is a real
     calendar date-time.  No lenient roll-over (month 13, Feb 30 and hour 24
     are NULL) and no daylight-saving shift, because no zone is involved."""
-    text = stamp_text(stamp)
+    s = _c(stamp)
+    text = stamp_text(s)
     well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$")
     ntz = F.when(well_formed, text.try_cast("timestamp_ntz"))
-    # The round trip rejects anything a cast might have normalised.
-    return F.when(F.date_format(ntz, TIMESTAMP_TEXT) == text, ntz)
+    # Every field must come back unchanged: this rejects anything a cast
+    # might normalise, and reading fields of a timestamp_ntz involves no zone.
+    same = (
+        (F.year(ntz) == F.substring(s, 1, 4).cast("int"))
+        & (F.month(ntz) == F.substring(s, 5, 2).cast("int"))
+        & (F.dayofmonth(ntz) == F.substring(s, 7, 2).cast("int"))
+        & (F.hour(ntz) == F.substring(s, 10, 2).cast("int"))
+        & (F.minute(ntz) == F.substring(s, 12, 2).cast("int"))
+        & (F.second(ntz) == F.substring(s, 14, 2).cast("int"))
+    )
+    return F.when(same, ntz)
+
+
+def stamp_hour(stamp: str | Column) -> Column:
+    """The stamp truncated to its hour, as a zone-free ``timestamp_ntz``."""
+    text = F.concat(F.substring(stamp_text(stamp), 1, 13), F.lit(":00:00"))
+    return F.when(stamp_instant(stamp).isNotNull(), text.try_cast("timestamp_ntz"))
 
 
 def change_timestamp(stamp: str | Column) -> Column:
