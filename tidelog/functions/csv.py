@@ -41,7 +41,7 @@ def raw_fields(text: str | Column) -> Column:
 def unquote(field: Column) -> Column:
     """Value of one raw field: quotes removed, ``""`` turned into ``"``,
     and an empty field (``` `` ``` or ``""``) NULL."""
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.when(value != "", value)

@@ -93,23 +93,20 @@ def stamp_text(stamp: str | Column) -> Column:
 
 def stamp_instant(stamp: str | Column) -> Column:
     """The stamp as a zone-free ``timestamp_ntz``; NULL unless it is a real
-    calendar date-time.  No lenient roll-over (month 13, Feb 30 and hour 24
-    are NULL) and no daylight-saving shift, because no zone is involved."""
+    calendar date-time.  No lenient roll-over (month 13, Feb 30, hour 24 and
+    second 60 are NULL) and no daylight-saving shift, because no zone is
+    involved."""
     s = _c(stamp)
-    text = stamp_text(s)
-    well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$")
-    ntz = F.when(well_formed, text.try_cast("timestamp_ntz"))
-    # Every field must come back unchanged: this rejects anything a cast
-    # might normalise, and reading fields of a timestamp_ntz involves no zone.
-    same = (
-        (F.year(ntz) == F.substring(s, 1, 4).cast("int"))
-        & (F.month(ntz) == F.substring(s, 5, 2).cast("int"))
-        & (F.dayofmonth(ntz) == F.substring(s, 7, 2).cast("int"))
-        & (F.hour(ntz) == F.substring(s, 10, 2).cast("int"))
-        & (F.minute(ntz) == F.substring(s, 12, 2).cast("int"))
-        & (F.second(ntz) == F.substring(s, 14, 2).cast("int"))
+    secs = F.concat(F.substring(s, 14, 2), F.lit("."), F.substring(s, 16, 3))
+    ts = F.try_make_timestamp_ntz(
+        F.substring(s, 1, 4).cast("int"),
+        F.substring(s, 5, 2).cast("int"),
+        F.substring(s, 7, 2).cast("int"),
+        F.substring(s, 10, 2).cast("int"),
+        F.substring(s, 12, 2).cast("int"),
+        secs.cast("decimal(5,3)"),
     )
-    return F.when(same, ntz)
+    return F.when(s.rlike(r"^\d{8}-\d{9}$") & (F.substring(s, 14, 2) < "60"), ts)
 
 
 def stamp_hour(stamp: str | Column) -> Column:

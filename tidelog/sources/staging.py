@@ -114,8 +114,9 @@ def classify(objects: DataFrame) -> DataFrame:
     impossible date-time) or ``bad_name``.
     """
     fp = F.col("file_path")
-    form = names.name_kind(fp)
-    stamp = names.name_stamp(fp)
+    # Intermediate columns keep each regex evaluated once per row.
+    staged = objects.withColumn("_form", names.name_kind(fp)).withColumn("_stamp", names.name_stamp(fp))
+    form, stamp = F.col("_form"), F.col("_stamp")
     valid = names.stamp_instant(stamp).isNotNull()
     ignored = (F.col("size_bytes") == 0) | names.is_hidden(fp)
     kind = (
@@ -124,7 +125,7 @@ def classify(objects: DataFrame) -> DataFrame:
         .otherwise(F.lit("rejected"))
     )
     return (
-        objects.withColumn("kind", kind)
+        staged.withColumn("kind", kind)
         .withColumn("table_path", names.table_path(fp))
         .withColumn("stamp", F.when(F.col("kind").isin(*ACCEPTED_KINDS), stamp))
         .withColumn(
@@ -135,6 +136,7 @@ def classify(objects: DataFrame) -> DataFrame:
             ),
         )
         .withColumn("load_part", F.when(F.col("kind") == "load", names.load_part(fp)))
+        .drop("_form", "_stamp")
     )
 
 
