@@ -43,8 +43,9 @@ def is_live(op: str | Column = "Op") -> Column:
 
 
 def live_rows(df: DataFrame) -> DataFrame:
-    """Rows whose ``Op`` is one of the four live codes (case-sensitive)."""
-    return df.where(is_live())
+    """Rows whose ``Op`` is one of the four live codes (case-sensitive).
+    A plain ``IN`` filter (NULL is not kept) reaches the Parquet scan."""
+    return df.where(F.col("Op").isin(*LIVE_OPS))
 
 
 def event_order(descending: bool = True) -> list[Column]:
