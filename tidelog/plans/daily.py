@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.operators import snapshot as snap
+from tidelog.plans.ingest import for_each_table
 from tidelog.sources import catalog, eventlog
 
 
@@ -75,7 +76,7 @@ LAKE_RESULT = T.StructType([
 
 
 def snapshot_lake(spark: SparkSession, lake_root: str, snapshot_root: str, catalog_path: str,
-                  as_of) -> DataFrame:
+                  as_of, parallelism: int = 4) -> DataFrame:
     """Snapshot every table of a lake on ``as_of`` with its catalog key.
 
     The catalog is read once.  Tables are found by their committed log
@@ -88,16 +89,20 @@ def snapshot_lake(spark: SparkSession, lake_root: str, snapshot_root: str, catal
     cat = catalog.read_key_catalog(spark, catalog_path)
     tables = catalog.lake_manifest(spark, lake_root).select("table_path")
     resolved = catalog.resolve_keys(tables, cat).collect()
-    rows = []
-    for r in sorted(resolved, key=lambda x: x["table_path"]):
-        tpath, keys = r["table_path"], list(r["key_columns"])
+    results: dict[str, tuple] = {}
+
+    def one_table(tpath: str) -> None:
+        keys = list(by_path[tpath])
         log_path = f"{lake_root}/{tpath}"
         store = f"{snapshot_root.rstrip('/')}/{tpath}"
         log_cols = set(eventlog.read_log(spark, log_path).columns)
         if any(k not in log_cols for k in keys):
-            rows.append((tpath, keys, bool(keys), None, "failed: unknown key column"))
-            continue
+            results[tpath] = (tpath, keys, bool(keys), None, "failed: unknown key column")
+            return
         run = snapshot_table(spark, log_path, store, keys or None, as_of)
         n = spark.read.parquet(run.path).count()
-        rows.append((tpath, keys, bool(keys), n, "keyed" if keys else "keyless"))
-    return spark.createDataFrame(rows, LAKE_RESULT)
+        results[tpath] = (tpath, keys, bool(keys), n, "keyed" if keys else "keyless")
+
+    by_path = {r["table_path"]: r["key_columns"] for r in resolved}
+    for_each_table(sorted(by_path), one_table, parallelism)
+    return spark.createDataFrame([results[t] for t in sorted(results)], LAKE_RESULT)

@@ -14,7 +14,9 @@ Safety rules:
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +72,24 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
     return spark.read.parquet(ledger_path)
 
 
+def for_each_table(tables: list[str], job, parallelism: int = 4) -> None:
+    """Run ``job(table)`` for independent tables on a small thread pool;
+    Spark runs the jobs of different threads side by side.  The first
+    failure is raised once all started tables have finished."""
+    if parallelism <= 1 or len(tables) <= 1:
+        for t in tables:
+            job(t)
+        return
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(job, t) for t in tables]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
-                ledger_path: str | None = None, work_root: str | None = None) -> dict:
+                ledger_path: str | None = None, work_root: str | None = None,
+                parallelism: int = 4) -> dict:
     """Ingest every accepted staged file once into the log at the same
     relative path under ``lake_root``, and record it in the ledger.
 
@@ -112,24 +130,31 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
     )
     report_rows = report.persist()
 
+    headers = staging.header_columns_by_table(pending)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for tpath in sorted(tables):
-        files = pending.where(F.col("table_path") == tpath)
+    ledger_lock = threading.Lock()
+
+    def one_table(tpath: str) -> None:
         log_path = f"{lake_root}/{tpath}"
         existing = eventlog.read_log(spark, log_path)
-        cols = _merge_columns(existing.columns, ["Op", *staging.header_columns(files)])
+        cols = _merge_columns(existing.columns, ["Op", *headers.get(tpath, [])])
         table_long = parsed.where(F.col("table_path") == tpath)
         events = lineage.enrich(staging.to_columns(table_long, cols), cols)
         fresh = eventlog.new_events(spark, events, log_path)
         eventlog.append_log(fresh, log_path)
-        (
+        entries = (
             report_rows.where(F.col("table_path") == tpath)
             .withColumn("run_id", F.lit(run_id))
             .withColumn("ingested_at", F.lit(now))
             .select(*LEDGER_COLUMNS)
-            .write.mode("append")
-            .parquet(ledger_path)
         )
+        # Logs live in separate folders and are written concurrently; the
+        # shared ledger folder takes one writer at a time.
+        with ledger_lock:
+            entries.write.mode("append").parquet(ledger_path)
+
+    for_each_table(sorted(tables), one_table, parallelism)
+    report_rows.unpersist()
     result = spark.read.parquet(ledger_path).where(F.col("run_id") == run_id)
     return {
         "ingested": result.select("file_path", "table_path", "kind", "stamp", "records"),

@@ -183,19 +183,24 @@ def header_columns(files: DataFrame) -> list[str]:
 
     Only the distinct headers (a handful per table) reach the driver.
     """
+    return header_columns_by_table(files.withColumn("table_path", F.lit(""))).get("", [])
+
+
+def header_columns_by_table(files: DataFrame) -> dict[str, list[str]]:
+    """:func:`header_columns` for every table of ``files`` in one job."""
     rows = (
-        files.groupBy("header")
+        files.groupBy("table_path", "header")
         .agg(F.min("stamp").alias("first"))
         .where(F.col("header").isNotNull())
-        .select(csv.header_names("header").alias("names"), "first")
-        .orderBy("first")
+        .select("table_path", csv.header_names("header").alias("names"), "first")
         .collect()
     )
-    out: list[str] = []
-    for r in rows:
+    out: dict[str, list[str]] = {}
+    for r in sorted(rows, key=lambda r: (r["table_path"], r["first"] or "")):
+        cols = out.setdefault(r["table_path"], [])
         for n in r["names"]:
-            if n is not None and n not in out:
-                out.append(n)
+            if n is not None and n not in cols:
+                cols.append(n)
     return out
 
 
