@@ -3,9 +3,9 @@
 import pytest
 
 from tests.helpers import diff, duck, duck_rows, spark_rows
-from tidelog.plans import log_queries, sql, staging_queries, store_queries
+from tidelog.plans import log_queries, monitoring, sql, staging_queries, store_queries
 
-MODULES = [log_queries, staging_queries, store_queries]
+MODULES = [log_queries, staging_queries, store_queries, monitoring]
 
 
 def _query(name):

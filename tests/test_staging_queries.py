@@ -92,3 +92,29 @@ def test_late_change_impact(spark, size):
             change = "appeared" if o is None else "vanished" if n is None else "replaced"
             want.append(_key(k[0], change, o, n))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_ingest_ledger_report(spark, size):
+    from collections import defaultdict
+
+    from tidelog.plans import monitoring
+
+    root = _root(size)
+    got = {r["table_path"]: tuple(r)[1:] for r in monitoring.ingest_ledger_report(spark, root).collect()}
+    recs = defaultdict(int)
+    for r in ref.rows(root, "staged_records"):
+        recs[r["file_path"]] += 1
+    acc = defaultdict(lambda: [0, 0, 0, None, None, 0])
+    for o in ref.rows(root, "staged_files"):
+        kind, stamp = ref.classify(o)
+        t = acc[ref.table_path(o["file_path"])]
+        if kind in ("load", "change"):
+            t[0 if kind == "load" else 1] += 1
+            t[2] += recs[o["file_path"]]
+            t[3] = stamp if t[3] is None else min(t[3], stamp)
+            t[4] = stamp if t[4] is None else max(t[4], stamp)
+        elif kind == "rejected":
+            t[5] += 1
+    want = {k: tuple(v) for k, v in acc.items() if v[0] + v[1] + v[5] > 0}
+    assert got == want
