@@ -49,11 +49,17 @@ def ingest_files(spark: SparkSession, st: Staging, files: DataFrame, log_path: s
     existing = eventlog.read_log(spark, log_path)
     cols = _merge_columns(existing.columns, ["Op", *staging.header_columns(files)])
     events = table_events(st, files, cols)
-    fresh = eventlog.new_events(spark, events, log_path)
+    fresh = eventlog.new_events(spark, events, log_path, file_days(files))
     eventlog.append_log(fresh, log_path)
     return fresh
 
 
+def file_days(files: DataFrame) -> list[tuple[int, int, int]]:
+    """Change days of accepted files, from their stamps (metadata only)."""
+    rows = files.select(F.substring("stamp", 1, 8).alias("d")).distinct().collect()
+    return sorted((int(r["d"][:4]), int(r["d"][4:6]), int(r["d"][6:8])) for r in rows)
+
+
 def ingest_table(spark: SparkSession, st: Staging, table_path: str, lake_root: str,
                  kinds: tuple[str, ...] = ("load", "change")) -> str:
     """Ingest one table's accepted files of the given kinds into
@@ -131,6 +137,9 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
     report_rows = report.persist()
 
     headers = staging.header_columns_by_table(pending)
+    days: dict[str, list] = {}
+    for r in pending.select("table_path", F.substring("stamp", 1, 8).alias("d")).distinct().collect():
+        days.setdefault(r["table_path"], []).append((int(r["d"][:4]), int(r["d"][4:6]), int(r["d"][6:8])))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger_lock = threading.Lock()
 
@@ -140,7 +149,7 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
         cols = _merge_columns(existing.columns, ["Op", *headers.get(tpath, [])])
         table_long = parsed.where(F.col("table_path") == tpath)
         events = lineage.enrich(staging.to_columns(table_long, cols), cols)
-        fresh = eventlog.new_events(spark, events, log_path)
+        fresh = eventlog.new_events(spark, events, log_path, days.get(tpath, []))
         eventlog.append_log(fresh, log_path)
         entries = (
             report_rows.where(F.col("table_path") == tpath)

@@ -59,24 +59,38 @@ def append_log(df: DataFrame, path: str) -> None:
     in_log_order(df).write.partitionBy(*PARTITIONS).mode("append").parquet(path)
 
 
-def new_events(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def new_events(spark: SparkSession, df: DataFrame, path: str,
+               days: list[tuple[int, int, int]] | None = None) -> DataFrame:
     """The events of ``df`` that the log at ``path`` does not hold yet,
     compared by ``(cdc_filename, cdc_file_seq)`` within the change days
-    ``df`` touches.  Appending only these makes a retried ingest safe."""
+    ``df`` touches.  Appending only these makes a retried ingest safe.
+
+    ``days`` (the change days of the batch) can be given from file
+    metadata, since every record of a file shares its file's day.  Only
+    files that the log already holds on those days (a retry) go through the
+    anti-join; the rest of the batch is appended as it is.
+    """
     if not session.path_exists(spark, path):
         return df
     existing = read_log(spark, path)
-    if "cdc_file_seq" not in existing.columns or not existing.columns:
+    if "cdc_file_seq" not in existing.columns:
         return df
-    days = [tuple(r) for r in df.select(*PARTITIONS).distinct().collect()]
+    if days is None:
+        days = [tuple(r) for r in df.select(*PARTITIONS).distinct().collect()]
     if not days:
         return df
-    cond = None
+    cond = F.lit(False)
     for y, m, d in days:
-        c = (F.col("cdc_year") == y) & (F.col("cdc_month") == m) & (F.col("cdc_day") == d)
-        cond = c if cond is None else cond | c
-    seen = existing.where(cond).select("cdc_filename", "cdc_file_seq")
-    return df.join(seen, ["cdc_filename", "cdc_file_seq"], "left_anti")
+        cond = cond | ((F.col("cdc_year") == y) & (F.col("cdc_month") == m) & (F.col("cdc_day") == d))
+    on_days = existing.where(cond)
+    # File names present on those days: one row per file, metadata-sized.
+    held = [r[0] for r in on_days.select("cdc_filename").distinct().collect()]
+    if not held:
+        return df
+    retried = F.col("cdc_filename").isin(held)
+    seen = on_days.where(retried).select("cdc_filename", "cdc_file_seq")
+    again = df.where(retried).join(seen, ["cdc_filename", "cdc_file_seq"], "left_anti")
+    return df.where(~retried).unionByName(again)
 
 
 def snapshot_partition(store: str, as_of) -> str:
