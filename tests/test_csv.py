@@ -4,7 +4,6 @@ import csv as pycsv
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidelog.functions import csv
 

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 LOAD_NAME = r"^FULLLOAD-(\d{8}-\d{9})-LOAD(\d{8})\.csv$"
 CHANGE_NAME = r"^(\d{8}-\d{9})\.csv$"
 
-# Text form of a change timestamp, as stored in ``cdc_last_modified``.
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"
-
 _URI = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*/"
 
 
