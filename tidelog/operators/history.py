@@ -26,7 +26,9 @@ def _order():
 
 
 def distinct_events(log: DataFrame, key: str) -> DataFrame:
-    return log.where(F.col(key).isNotNull()).dropDuplicates(["cdc_filename", "cdc_file_seq"])
+    """Events of non-NULL keys, copies of one event (same key, file and
+    sequence key) counted once."""
+    return log.where(F.col(key).isNotNull()).dropDuplicates([key, "cdc_filename", "cdc_file_seq"])
 
 
 def versions(log: DataFrame, key: str) -> DataFrame:

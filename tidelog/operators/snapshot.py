@@ -139,7 +139,7 @@ def advance(base: DataFrame, log: DataFrame, keys: list[str] | None, replay_from
     if not keys:
         return reduce(kept.unionByName(changes, allowMissingColumns=True), None, as_of)
     touched = changes.select(*keys).distinct()
-    if touched.count() > broadcast_keys:
+    if touched.limit(broadcast_keys + 1).count() > broadcast_keys:
         return reduce(kept.unionByName(changes, allowMissingColumns=True), keys, as_of)
     small = F.broadcast(touched)
     cond = [kept[k].eqNullSafe(small[k]) for k in keys]

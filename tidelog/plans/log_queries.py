@@ -200,17 +200,10 @@ def unknown_ops_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def dedupe_key(df: DataFrame) -> DataFrame:
-    """One row per event: copies of one ``(cdc_filename, cdc_file_seq)``
-    are identical, so any copy may stay."""
-    return df.dropDuplicates(["cdc_filename", "cdc_file_seq"])
-
-
 def top_changed_keys(spark: SparkSession, root: str) -> DataFrame:
     """The 20 ACCOUNT keys with the most distinct events."""
     counts = (
-        dedupe_key(_account(spark, root).where(F.col("ID").isNotNull()).select(
-            "ID", "cdc_filename", "cdc_file_seq"))
+        history.distinct_events(_account(spark, root), "ID")
         .groupBy("ID")
         .agg(F.count("*").alias("events"))
     )

@@ -30,9 +30,12 @@ def _account(spark, root) -> DataFrame:
 
 
 def write_lake(spark: SparkSession, root: str, lake: str, logs=tuple(ds.LOG_TABLES)) -> str:
-    """Store the dataset's logs as day-partitioned logs under ``lake``."""
-    for name in logs:
-        eventlog.append_log(ds.log(spark, root, name), f"{lake}/{ds.LOG_TABLES[name]}")
+    """Store the dataset's logs as day-partitioned logs under ``lake``
+    (each log in its own folder, written side by side)."""
+    ingest.for_each_table(
+        list(logs),
+        lambda name: eventlog.append_log(ds.log(spark, root, name), f"{lake}/{ds.LOG_TABLES[name]}"),
+    )
     return lake
 
 
