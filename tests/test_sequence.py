@@ -43,3 +43,17 @@ def test_with_position(spark):
     got = {r["v"]: r["position"] for r in with_position(df, [(F.col("seq"), True)], partitions=6).collect()}
     want = {v: i + 1 for i, (_, _, v) in enumerate(sorted(rows, key=lambda r: r[1]))}
     assert got == want
+
+
+def test_heavy_hitters_exact(spark):
+    from collections import Counter
+
+    from tidelog.operators.heavy_hitters import heavy_hitters
+
+    rows = _data()
+    df = spark.createDataFrame(rows, "k string, seq string, v long").repartition(7)
+    for share in (0.01, 0.05, 0.2):
+        got = {r["k"]: r["rows"] for r in heavy_hitters(df, "k", share).collect()}
+        counts = Counter(k for k, _, _ in rows if k is not None)
+        want = {k: c for k, c in counts.items() if c >= share * len(rows)}
+        assert got == want

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import names
 from tidelog.operators import history, snapshot as snap
+from tidelog.operators.heavy_hitters import heavy_hitters
 from tidelog.operators.sequence import with_position
 from tidelog.plans import dataset as ds
 
@@ -240,19 +241,11 @@ def approx_distinct_keys_daily(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_keys(spark: SparkSession, root: str) -> DataFrame:
     """ACCOUNT keys holding at least 1% of all log rows, with their count.
 
-    Counts are combined map-side per task before the shuffle, so a hot key
-    costs one partial count per task; the threshold comes from the total
-    row count in the same plan (a one-row aggregate)."""
-    log = _account(spark, root).select("ID")
-    total = log.agg(F.count("*").alias("n"))
-    per_key = log.where(F.col("ID").isNotNull()).groupBy("ID").agg(F.count("*").alias("c"))
-    one = F.lit(1).alias("_one")
-    return (
-        per_key.select("*", one)
-        .join(F.broadcast(total.select("*", one)), "_one")
-        .where(F.col("c") >= F.col("n") * 0.01)
-        .select("ID", F.col("c").cast("double").alias("est_events"))
-    )
+    Each partition proposes its own frequent keys and only those candidates
+    are counted over the log, so no count per distinct key is shuffled; the
+    counts are exact (see :mod:`tidelog.operators.heavy_hitters`)."""
+    top = heavy_hitters(_account(spark, root), "ID", 0.01)
+    return top.select("ID", F.col("rows").cast("double").alias("est_events"))
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
