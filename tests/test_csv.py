@@ -62,3 +62,39 @@ def test_long_quoted_field_does_not_overflow(spark):
     df = spark.createDataFrame([(big,)], "t string")
     f = df.select(csv.fields("t")).first()[0]
     assert len(f) == 2 and f[1] == "tail" and f[0].count('"') == 3
+
+
+def test_line_reader_across_splits(spark, tmp_path):
+    import random
+
+    from tidelog.sources import staging
+
+    rng = random.Random(3)
+    # Made-up records: quoted fields with newlines, doubled quotes, commas.
+    rows = [["Op", "ID", "NOTE"]]
+    for i in range(400):
+        note = rng.choice(["plain", 'say ""hi""', "two\nlines", "a,b", "", "x\n\ny", '"q"'])
+        rows.append([rng.choice(["I", "U", "D"]), str(i), note])
+    text = "\n".join(
+        ",".join(f'"{v.replace(chr(34), chr(34) * 2)}"' if any(c in v for c in ',"\n') else v for v in r)
+        for r in rows) + "\n"
+    folder = tmp_path / "stage" / "db" / "T"
+    folder.mkdir(parents=True)
+    (folder / "20240101-000000000.csv").write_text(text)
+    (folder / "20240102-000000000.csv").write_text("Op,ID,NOTE\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        st = staging.from_directory(spark, str(tmp_path / "stage"), uri_root="s3a://b")
+        got = {(r["file_path"].rsplit("/", 1)[1], r["record_no"]): r["text"] for r in st.records.collect()}
+        heads = {r["file_path"].rsplit("/", 1)[1]: (r["header"], r["size_bytes"]) for r in st.objects.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    body = text.split("\n", 1)[1]
+    want = {}
+    for n, rec in enumerate(pycsv.reader(io.StringIO(body))):
+        want[("20240101-000000000.csv", n)] = rec
+    assert {k: py_fields(v) for k, v in got.items()} == {
+        k: [x if x != "" else None for x in v] for k, v in want.items()}
+    assert heads["20240101-000000000.csv"] == ("Op,ID,NOTE", len(text.encode()))
+    assert heads["20240102-000000000.csv"][0] == "Op,ID,NOTE"

@@ -23,7 +23,7 @@ import os
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions import csv, names
@@ -48,38 +48,82 @@ def from_tables(objects: DataFrame, records: DataFrame) -> Staging:
 def from_directory(spark: SparkSession, root: str, uri_root: str | None = None) -> Staging:
     """Staging read from CSV files under ``root`` (any depth).
 
-    Each file is read whole by one task and split into records by the CSV
-    quoting rules, so a quoted newline never breaks a record and every record
-    gets its exact position in its file, however files are grouped into
-    partitions.  ``uri_root``, when given, replaces ``root`` at the start of
-    each path so that lineage records the canonical URI of a mirrored or
-    mounted bucket.
+    Files are read as lines, so a large file is split over many tasks like
+    any text file.  Records are put back together by CSV quoting: a line
+    starts a record when the number of ``"`` before it in its file is even.
+    That count is a prefix sum in two levels (inside each split, then over
+    the splits of a file, one row per split), so no file is ever gathered
+    into one task; a record spanning lines is joined by grouping its lines.
+    ``uri_root``, when given, replaces ``root`` at the start of each path so
+    that lineage records the canonical URI of a mirrored or mounted bucket.
 
     Hidden objects (``_SUCCESS``, ``_temporary/...``) are not listed by
     Spark's file index and so never appear here.
     """
-    raw = (
-        spark.read.format("text")
-        .option("wholetext", True)
+    listing = (
+        spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(root)
+        .select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"),
+                F.col("modificationTime").alias("landed_at"))
     )
-    return split_files(raw, root, uri_root)
-
-
-def file_lines(raw: DataFrame, root: str, uri_root: str | None = None) -> DataFrame:
-    """One row per file: ``file_path, size_bytes, landed_at, lines`` (its
-    records, header first) from whole-file text rows (``value`` plus the
-    ``_metadata`` of a file source); works on streaming DataFrames too."""
-    files = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        csv.records("value").alias("lines"),
+    lines = (
+        spark.read.format("text")
+        .option("recursiveFileLookup", True)
+        .load(root)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.col("value").alias("line"),
+        )
     )
+    recs = records_from_lines(lines)
     if uri_root is not None:
-        files = files.withColumn("file_path", rebase(F.col("file_path"), root, uri_root))
-    return files
+        listing = listing.withColumn("file_path", rebase(F.col("file_path"), root, uri_root))
+        recs = recs.withColumn("file_path", rebase(F.col("file_path"), root, uri_root))
+    headers = recs.where(F.col("record_no") == -1).select("file_path", F.col("text").alias("header"))
+    objects = listing.join(headers, "file_path", "left")
+    records = recs.where(F.col("record_no") >= 0)
+    return Staging(objects, records)
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, record_no, text`` from ordered lines
+    (``file_path, block, pos, line``; ``pos`` increases within a split).
+    The header gets ``record_no = -1``."""
+    split = Window.partitionBy("file_path", "block")
+    in_split = split.orderBy("pos")
+    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    odd = (quotes % 2).cast("long")
+    marked = lines.withColumn("_odd", odd).withColumn(
+        "_odd_before", F.coalesce(F.sum("_odd").over(before), F.lit(0)))
+
+    # Quotes carried in from earlier splits of the same file.
+    per_split = marked.groupBy("file_path", "block").agg(F.sum("_odd").alias("_s"))
+    by_file = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_split.withColumn("_carry", F.coalesce(F.sum("_s").over(by_file), F.lit(0))).drop("_s")
+    starts = marked.join(carried, ["file_path", "block"]).withColumn(
+        "_start", (((F.col("_carry") + F.col("_odd_before")) % 2) == 0).cast("long"))
+
+    # Record index: record starts up to and including this line, counted
+    # the same two-level way.
+    upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = starts.withColumn("_starts_upto", F.sum("_start").over(upto))
+    split_starts = numbered.groupBy("file_path", "block").agg(F.sum("_start").alias("_n"))
+    offsets = split_starts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0))).drop("_n")
+    indexed = numbered.join(offsets, ["file_path", "block"]).withColumn(
+        "_rec", F.col("_offset") + F.col("_starts_upto") - 1)
+
+    grouped = indexed.groupBy("file_path", "_rec").agg(
+        F.array_sort(F.collect_list(F.struct("block", "pos", "line"))).alias("_parts"))
+    return grouped.select(
+        "file_path",
+        (F.col("_rec") - 1).cast("long").alias("record_no"),
+        F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
+    )
 
 
 def split_files(raw: DataFrame, root: str, uri_root: str | None = None) -> Staging:
