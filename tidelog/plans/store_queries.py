@@ -119,15 +119,17 @@ def has_previous_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Whether yesterday's snapshot has rows, for run dates 2024-03-29 to
     2024-04-01, over a store holding 2024-03-29 and 2024-03-30."""
     store = _account_store(spark, root, [dt.date(2024, 3, 29), dt.date(2024, 3, 30)])
+    first, last = dt.date(2024, 3, 29), dt.date(2024, 4, 1)
+    wanted = [first + dt.timedelta(days=i - 1) for i in range((last - first).days + 1)]
     present = (
         eventlog.read_snapshots(spark, store)
+        .where(F.col("cdc_snapshot_date").isin(*wanted))
         .where(F.col("Op") == "S")
         .select(F.col("cdc_snapshot_date").alias("d"))
         .distinct()
         .withColumn("has_previous", F.lit(True))
     )
-    runs = spark.range(1).select(
-        F.explode(F.sequence(F.lit(dt.date(2024, 3, 29)), F.lit(dt.date(2024, 4, 1)))).alias("run_date"))
+    runs = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"))
     return runs.join(present, F.date_sub("run_date", 1) == F.col("d"), "left").select(
         "run_date", F.coalesce("has_previous", F.lit(False)).alias("has_previous"))
 

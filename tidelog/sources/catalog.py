@@ -7,30 +7,29 @@ path, exactly (case-sensitive); a table without rows is keyless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import names
+from tidelog.operators.sequence import with_position
 
 
 def read_key_catalog(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The catalog as stored, with ``position`` = 1-based row position.
 
-    Parquet and CSV (header line, all strings) are read.  The catalog is a
-    small configuration table (one row per key column of each table), so its
-    rows are numbered in one ordered pass.
+    Parquet and CSV (header line, all strings) are read.  Row order is the
+    file order: the scan's row ids increase with file position.
     """
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", False)
     df = reader.load(path).select("TABLE_NAME", "COLUMN_NAME")
-    order = F.monotonically_increasing_id()
-    return (
-        df.withColumn("_order", order)
-        .withColumn("position", F.row_number().over(Window.orderBy("_order")).cast("int"))
-        .select("position", "TABLE_NAME", "COLUMN_NAME")
-    )
+    ordered = df.withColumn("_order", F.monotonically_increasing_id())
+    numbered = with_position(ordered, [(F.col("_order"), True)])
+    return numbered.select(F.col("position").cast("int"), "TABLE_NAME", "COLUMN_NAME")
 
 
 def primary_keys(catalog: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def lake_files(spark: SparkSession, root: str) -> DataFrame:
         .select("path")
     )
     root_name = root.rstrip("/").split("/")[-1]
-    rel = F.regexp_extract("path", "/" + _escape(root_name) + r"/(.*)/cdc_year=", 1)
+    rel = F.regexp_extract("path", "/" + re.escape(root_name) + r"/(.*)/cdc_year=", 1)
     day = F.regexp_extract("path", r"/cdc_year=(\d+)/cdc_month=(\d+)/cdc_day=(\d+)/", 0)
     return files.select(
         "path",
@@ -108,9 +107,3 @@ def lake_manifest(spark: SparkSession, root: str) -> DataFrame:
             F.max("change_day").alias("last_day"),
         )
     )
-
-
-def _escape(s: str) -> str:
-    import re
-
-    return re.escape(s)
