@@ -144,3 +144,20 @@ def test_advance_paths_equal_rebuild(spark, sf001):
     # A day without changes carries the base forward.
     same = snap.advance(base, log, ["ID"], "2024-04-05", "2024-04-05")
     assert same.count() == base.count()
+
+
+def test_command_line_runs_the_daily_jobs(spark, tmp_path, capsys):
+    import pyarrow as pa
+
+    from tidelog.__main__ import main
+
+    stage, lake, snaps = str(tmp_path / "staging"), str(tmp_path / "lake"), str(tmp_path / "snap")
+    _stage(stage, WAVE1)
+    cat = str(tmp_path / "keys.parquet")
+    pq.write_table(pa.table({"TABLE_NAME": ["ITEM"], "COLUMN_NAME": ["ID"]}), cat)
+    main(["ingest", "--staging", stage, "--lake", lake, "--uri-root", "s3a://bucket"])
+    main(["snapshot", "--lake", lake, "--snapshots", snaps, "--catalog", cat, "--as-of", "2024-01-01"])
+    out = capsys.readouterr().out
+    assert "inv/stock/ITEM" in out
+    got = eventlog.read_snapshot(spark, f"{snaps}/inv/stock/ITEM", D1)
+    assert _rows(got) == [("1", "bolt", "12"), ("10", "washer", "40"), ("3", "two\nlines", "30")]

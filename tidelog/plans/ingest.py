@@ -170,3 +170,12 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
         "rejected": rejected,
         "ledger": ledger_path,
     }
+
+
+def ingest_staging_root(spark: SparkSession, staging_root: str, lake_root: str,
+                        uri_root: str | None = None, ledger_path: str | None = None,
+                        parallelism: int = 4) -> dict:
+    """Ingest every accepted file found under ``staging_root`` into the logs
+    under ``lake_root`` (see :func:`ingest_lake`)."""
+    st = staging.from_directory(spark, staging_root, uri_root)
+    return ingest_lake(spark, st, lake_root, ledger_path=ledger_path, parallelism=parallelism)
