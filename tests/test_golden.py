@@ -64,7 +64,7 @@ def test_golden_table(spark, tmp_path):
     assert sorted(r["stamp"] for r in out["ingested"].collect()) == ["20240101-230000000", "20240102-090000000"]
     assert eventlog.read_log(spark, log_path).count() == 12
 
-    # The reference rule replays only the new day and misses the late file.
+    # Replaying only the new day misses the late file.
     narrow = daily.build_snapshot(spark, eventlog.read_log(spark, log_path), store, ["ID"], D2, D2)[0]
     assert _rows(narrow) == [("1", "bolt", "12"), ("2", "nut", "21"), ("3", "two\nlines", "30")]
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the SQL's rows."""
+"""Every query with an SQL statement of its result returns exactly those rows."""
 
 import pytest
 

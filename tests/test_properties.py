@@ -11,7 +11,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests import reference as ref
+from tests import rules as ref
 from tidelog.operators import history, snapshot as snap
 
 SCHEMA = ("Op string, K1 string, K2 string, V string, cdc_filename string, cdc_file_seq string, "

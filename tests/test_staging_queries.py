@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests import reference as ref
+from tests import rules as ref
 from tidelog.plans import staging_queries as sq
 from tidelog.plans import store_queries as stq
 

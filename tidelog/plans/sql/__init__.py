@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""SQL statements (DuckDB dialect) of what queries return, where SQL can state it.
 
 Each ``<query>.sql`` reads the dataset's tables as views named after them
 and returns what the query of the same name returns.  The test suite runs
