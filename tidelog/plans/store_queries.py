@@ -84,7 +84,7 @@ def snapshot_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Daily ACCOUNT snapshots for March 2024, each advanced from the day
-    before; one row per day and present key with the winner's original Op."""
+    before; one row per day and present key with the winner's Op as stored in the log."""
     lake = session.work_dir(spark, "lake")
     write_lake(spark, root, lake, ["account_events"])
     log_path = f"{lake}/{ds.ACCOUNT}"
