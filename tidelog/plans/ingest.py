@@ -164,6 +164,9 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
 
     for_each_table(sorted(tables), one_table, parallelism)
     report_rows.unpersist()
+    if work_root is None:
+        # The parsed copy was made by this run under its own work folder.
+        session.remove_run_folder(spark, work)
     result = spark.read.parquet(ledger_path).where(F.col("run_id") == run_id)
     return {
         "ingested": result.select("file_path", "table_path", "kind", "stamp", "records"),

@@ -40,7 +40,9 @@ def dedupe_log(spark: SparkSession, path: str, work_root: str | None = None) ->
     cond = F.lit(False)
     for y, m, d in days:
         cond = cond | ((F.col("cdc_year") == y) & (F.col("cdc_month") == m) & (F.col("cdc_day") == d))
-    work = (work_root or session.work_dir(spark, "dedupe")).rstrip("/") + "/days"
+    own = work_root is None
+    base = (work_root or session.work_dir(spark, "dedupe")).rstrip("/")
+    work = base + "/days"
     cleaned = eventlog.read_log(spark, path).where(cond).dropDuplicates(["cdc_filename", "cdc_file_seq"])
     cleaned.write.partitionBy(*PARTITIONS).mode("overwrite").parquet(work)
     staged = eventlog.read_log(spark, work)
@@ -50,4 +52,7 @@ def dedupe_log(spark: SparkSession, path: str, work_root: str | None = None) ->
         .mode("overwrite")
         .parquet(path)
     )
+    if own:
+        # The cleaned copy was made by this run; the log now holds it.
+        session.remove_run_folder(spark, base)
     return days

@@ -63,3 +63,12 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that the calling job created in this same run
+    (for example an intermediate copy under :func:`work_dir`).  Never call
+    it on a path that came from an argument, a setting or the data."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
