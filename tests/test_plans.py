@@ -75,3 +75,13 @@ def test_snapshot_files_hold_sorted_disjoint_key_ranges(spark, sf001):
     assert len(ranges) > 1
     for (_, hi), (lo, _) in zip(sorted(ranges), sorted(ranges)[1:]):
         assert hi < lo
+
+
+def test_no_pairwise_joins(spark, sf001):
+    from tidelog.plans import store_queries
+
+    for df in (log_queries.approx_top_keys(spark, sf001), log_queries.reload_missing_keys(spark, sf001),
+               log_queries.orphan_order_lines(spark, sf001), store_queries.snapshot_diff(spark, sf001),
+               log_queries.key_history(spark, sf001)):
+        text = plan(df)
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text

@@ -49,16 +49,11 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     key_type = ids.schema[key].dataType
     schema = T.StructType([T.StructField(key, key_type)])
     candidates = ids.mapInPandas(_local_candidates(key, share), schema).distinct()
-    total = ids.agg(F.count(F.lit(1)).alias("_n"))
+    # The row total is a scalar subquery: computed once, no join.
+    total = ids.agg(F.count(F.lit(1))).scalar()
     counted = (
         ids.join(F.broadcast(candidates), key, "left_semi")
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    one = F.lit(1).alias("_one")
-    return (
-        counted.select("*", one)
-        .join(F.broadcast(total.select("*", one)), "_one")
-        .where(F.col("rows") >= F.col("_n") * F.lit(share))
-        .select(key, "rows")
-    )
+    return counted.where(F.col("rows") >= total * F.lit(share)).select(key, "rows")

@@ -263,15 +263,12 @@ def reload_missing_keys(spark: SparkSession, root: str) -> DataFrame:
     log = _order_line(spark, root)
     is_load = names.base_name("cdc_filename").rlike(names.LOAD_NAME)
     loads = log.where(is_load & (F.col("Op") == "L"))
-    latest_stamp = loads.agg(F.max(F.substring("cdc_file_seq", 1, 18)).alias("latest"))
-    latest = loads.join(F.broadcast(latest_stamp),
-                        F.substring("cdc_file_seq", 1, 18) == F.col("latest"))
+    # Scalar subqueries: the latest load's stamp and its first sequence key.
+    latest_stamp = loads.agg(F.max(F.substring("cdc_file_seq", 1, 18))).scalar()
+    latest = loads.where(F.substring("cdc_file_seq", 1, 18) == latest_stamp)
     latest_keys = latest.select(*ds.ORDER_LINE_KEY).distinct()
-    first_latest = latest.agg(F.min("cdc_file_seq").alias("first_latest"))
-    earlier = (
-        log.join(F.broadcast(first_latest), F.col("cdc_file_seq") < F.col("first_latest"))
-        .select(*ds.ORDER_LINE_KEY).distinct()
-    )
+    first_latest = latest.agg(F.min("cdc_file_seq")).scalar()
+    earlier = log.where(F.col("cdc_file_seq") < first_latest).select(*ds.ORDER_LINE_KEY).distinct()
     state = snap.rebuild(log, ds.ORDER_LINE_KEY, LAST_DAY).select(
         *ds.ORDER_LINE_KEY, F.col("cdc_file_seq").alias("last_seq"))
     cond = [state[k].eqNullSafe(latest_keys[k]) for k in ds.ORDER_LINE_KEY]
