@@ -98,3 +98,15 @@ def test_line_reader_across_splits(spark, tmp_path):
         k: [x if x != "" else None for x in v] for k, v in want.items()}
     assert heads["20240101-000000000.csv"] == ("Op,ID,NOTE", len(text.encode()))
     assert heads["20240102-000000000.csv"][0] == "Op,ID,NOTE"
+
+
+def test_carriage_returns_are_kept(spark, tmp_path):
+    from tidelog.sources import staging
+
+    # Made-up file: a quoted field holding a bare carriage return.
+    folder = tmp_path / "stage" / "db" / "T"
+    folder.mkdir(parents=True)
+    (folder / "20240101-000000000.csv").write_bytes(b'Op,ID,NOTE\nI,1,"a\rb"\nU,2,"c\r\nd"\n')
+    st = staging.from_directory(spark, str(tmp_path / "stage"), uri_root="s3a://b")
+    got = sorted((r["record_no"], r["text"]) for r in st.records.collect())
+    assert got == [(0, 'I,1,"a\rb"'), (1, 'U,2,"c\r\nd"')]

@@ -70,6 +70,7 @@ def from_directory(spark: SparkSession, root: str, uri_root: str | None = None)
     lines = (
         spark.read.format("text")
         .option("recursiveFileLookup", True)
+        .option("lineSep", "\n")
         .load(root)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
