@@ -104,13 +104,19 @@ def rebuild(log: DataFrame, keys: list[str] | None, as_of) -> DataFrame:
     return reduce(until(log, as_of), keys, as_of)
 
 
-def combine(base: DataFrame, log: DataFrame, replay_from, as_of) -> DataFrame:
-    """Events that rebuild a snapshot from a base: base rows whose change day
-    is before ``replay_from``, plus log events of ``replay_from`` to
-    ``as_of``, matched by column name."""
+def base_and_changes(base: DataFrame, log: DataFrame, replay_from, as_of) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of an advance: base rows whose change day is before
+    ``replay_from`` (as events), and log events of ``replay_from`` to
+    ``as_of``."""
     r = as_date(replay_from)
     kept = snapshot_as_events(base).where(names.change_day() < F.lit(r))
-    return kept.unionByName(day_slice(log, r, as_of), allowMissingColumns=True)
+    return kept, day_slice(log, r, as_of)
+
+
+def combine(base: DataFrame, log: DataFrame, replay_from, as_of) -> DataFrame:
+    """Events that rebuild a snapshot from a base, matched by column name."""
+    kept, changes = base_and_changes(base, log, replay_from, as_of)
+    return kept.unionByName(changes, allowMissingColumns=True)
 
 
 # Up to this many distinct changed keys are broadcast when advancing a
@@ -133,14 +139,12 @@ def advance(base: DataFrame, log: DataFrame, keys: list[str] | None, replay_from
     without a shuffle, and only touched keys are reduced.  Above the bound
     the whole union is reduced by the keyed window instead.
     """
-    r = as_date(replay_from)
-    kept = snapshot_as_events(base).where(names.change_day() < F.lit(r))
-    changes = day_slice(log, r, as_of)
     if not keys:
-        return reduce(kept.unionByName(changes, allowMissingColumns=True), None, as_of)
+        return reduce(combine(base, log, replay_from, as_of), None, as_of)
+    kept, changes = base_and_changes(base, log, replay_from, as_of)
     touched = changes.select(*keys).distinct()
     if touched.limit(broadcast_keys + 1).count() > broadcast_keys:
-        return reduce(kept.unionByName(changes, allowMissingColumns=True), keys, as_of)
+        return reduce(combine(base, log, replay_from, as_of), keys, as_of)
     small = F.broadcast(touched)
     cond = [kept[k].eqNullSafe(small[k]) for k in keys]
     untouched = stamp_snapshot(live_rows(kept.join(small, cond, "left_anti")), as_of)

@@ -52,11 +52,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.mkdirs(p)
-
-
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty if it is absent)."""
     fs, p = _fs_path(spark, path)
