@@ -43,11 +43,14 @@ def build_snapshot(spark: SparkSession, log: DataFrame, store: str, keys: list[s
 
 
 def snapshot_table(spark: SparkSession, log_path: str, store: str, keys: list[str] | None,
-                   as_of, replay_from=None, files: int | None = None) -> SnapshotRun:
+                   as_of, replay_from=None, files: int | None = None,
+                   log: DataFrame | None = None) -> SnapshotRun:
     """Write the snapshot of ``as_of`` for the log at ``log_path`` into
     ``store``; ``replay_from`` lowers the replay start when files stamped
-    before the base landed after it."""
-    log = eventlog.read_log(spark, log_path)
+    before the base landed after it.  ``log`` may pass the log already read
+    (its merged schema is then not read again)."""
+    if log is None:
+        log = eventlog.read_log(spark, log_path)
     df, method = build_snapshot(spark, log, store, keys, as_of, replay_from)
     eventlog.write_snapshot(df, store, as_of, keys, files=files)
     return SnapshotRun(log_path, snap.as_date(as_of), method, eventlog.snapshot_partition(store, as_of))
@@ -60,8 +63,9 @@ def backfill(spark: SparkSession, log_path: str, store: str, keys: list[str] | N
     runs = []
     day = snap.as_date(first)
     end = snap.as_date(last)
+    log = eventlog.read_log(spark, log_path)
     while day <= end:
-        runs.append(snapshot_table(spark, log_path, store, keys, day))
+        runs.append(snapshot_table(spark, log_path, store, keys, day, log=log))
         day += dt.timedelta(days=1)
     return runs
 
