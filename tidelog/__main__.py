@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     stm.add_argument("--lake", required=True)
     stm.add_argument("--checkpoint", required=True)
     stm.add_argument("--uri-root", default=None)
+    stm.add_argument("--table", default=None, help="only this table path, e.g. erp/sales/ACCOUNT")
     stm.add_argument("--max-files-per-trigger", type=int, default=100)
 
     args = parser.parse_args(argv)
@@ -57,8 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from tidelog.streaming.ingest import ingest_stream
 
-        ingest_stream(spark, args.staging, args.lake, args.checkpoint, uri_root=args.uri_root,
-                      max_files_per_trigger=args.max_files_per_trigger)
+        ingest_stream(spark, args.staging, args.lake, args.checkpoint, table_path=args.table,
+                      uri_root=args.uri_root, max_files_per_trigger=args.max_files_per_trigger)
 
 
 if __name__ == "__main__":
