@@ -99,11 +99,11 @@ def snapshot_lake(spark: SparkSession, lake_root: str, snapshot_root: str, catal
         keys = list(by_path[tpath])
         log_path = f"{lake_root}/{tpath}"
         store = f"{snapshot_root.rstrip('/')}/{tpath}"
-        log_cols = set(eventlog.read_log(spark, log_path).columns)
-        if any(k not in log_cols for k in keys):
+        log = eventlog.read_log(spark, log_path)
+        if any(k not in log.columns for k in keys):
             results[tpath] = (tpath, keys, bool(keys), None, "failed: unknown key column")
             return
-        run = snapshot_table(spark, log_path, store, keys or None, as_of)
+        run = snapshot_table(spark, log_path, store, keys or None, as_of, log=log)
         n = spark.read.parquet(run.path).count()
         results[tpath] = (tpath, keys, bool(keys), n, "keyed" if keys else "keyless")
 
