@@ -85,3 +85,9 @@ def test_no_pairwise_joins(spark, sf001):
                log_queries.key_history(spark, sf001)):
         text = plan(df)
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_heavy_hitters_broadcast_candidates(spark, sf001):
+    text = plan(log_queries.approx_top_keys(spark, sf001))
+    assert "MapInPandas" in text
+    assert "BroadcastExchange" in text and "LeftSemi" in text
