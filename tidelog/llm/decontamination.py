@@ -11,6 +11,7 @@ checked by an alignment limited to the band.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -147,24 +148,33 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray):
         yield text, i, edits, max(int(bounds[text]), end - len(index.texts[i])), end
 
 
+def _blocks(items: DataFrame):
+    """The items as indexes sent to all tasks, ``BLOCK_BYTES`` of text at a time."""
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL")
+    send = items.sparkSession.sparkContext.broadcast
+    ids, texts, size = [], [], 0
+    for row in items.toLocalIterator():
+        ids.append(row["item_id"])
+        texts.append(row["text"])
+        size += len(row["text"])
+        if size >= BLOCK_BYTES:
+            yield send(_index(ids, texts))
+            ids, texts, size = [], [], 0
+    yield send(_index(ids, texts))
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits, start, end``: where ``docs (doc_id, text)``
     hold an item of ``items (item_id, text)`` (``start`` and ``end`` count the
     text's characters; under edits ``start`` is exact to within them).
 
     Items of fewer than 12 letters, NULL ones included, are not looked for; a
-    NULL text holds none.  A repeated row repeats its results.  Items are sent
-    to the tasks in blocks of at most ``BLOCK_BYTES``, so a benchmark of any
-    size takes bounded memory.
+    NULL text holds none.  A repeated row repeats its results.  A benchmark of
+    any size takes bounded memory: its blocks are looked for one by one.
     """
-    spark = docs.sparkSession
-    schema = "doc_id long, item_id long, edits int, start long, end long"
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL")
-
-    def search(block: list[tuple[int, str]]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(_index([i for i, _ in block], [t for _, t in block]))
 
+    def search(shared) -> DataFrame:
         def run(batches):
             index = shared.value
             for batch in batches:
@@ -181,19 +191,27 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "edits", "start", "end"])
 
-        return docs.mapInArrow(run, schema)
+        return docs.mapInArrow(run, "doc_id long, item_id long, edits int, start long, end long")
 
-    found, block, size = None, [], 0
-    for row in items.toLocalIterator():
-        block.append((row["item_id"], row["text"]))
-        size += len(row["text"])
-        if size >= BLOCK_BYTES:
-            part = search(block)
-            found, block, size = (part if found is None else found.unionByName(part)), [], 0
-    if block or found is None:
-        part = search(block)
-        found = part if found is None else found.unionByName(part)
-    return found
+    return reduce(DataFrame.unionByName, map(search, _blocks(items)))
+
+
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds none of ``items``."""
+    place = docs.columns.index("text")
+
+    def drop(docs: DataFrame, shared) -> DataFrame:
+        def run(batches):
+            index = shared.value
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                for texts, data, _, bounds in _normal(batch.column(place)) if len(index.ids) else ():
+                    keep[[texts.start + match[0] for match in _matches(index, data, bounds)]] = False
+                yield batch.filter(pa.array(keep))
+
+        return docs.mapInArrow(run, docs.schema)
+
+    return reduce(drop, _blocks(items), docs)
 
 
 def document_leaks(spark, sf_dir: str) -> DataFrame:
