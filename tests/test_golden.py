@@ -130,17 +130,16 @@ def test_second_load_part_and_bad_names(spark, tmp_path):
     assert log.select(F.countDistinct("cdc_file_seq")).first()[0] == 1
 
 
-def test_advance_paths_equal_rebuild(spark, sf001):
+def test_advance_equals_rebuild(spark, sf001):
     from tidelog.operators import snapshot as snap
     from tidelog.plans import dataset as ds
 
     log = ds.log(spark, sf001, "account_events")
     want = sorted((tuple(r) for r in snap.rebuild(log, ["ID"], "2024-03-31").collect()), key=str)
     base = snap.rebuild(log, ["ID"], "2024-03-27")
-    for limit in (0, 10**6):
-        got = snap.advance(base, log, ["ID"], "2024-03-26", "2024-03-31", broadcast_keys=limit)
-        cols = snap.rebuild(log, ["ID"], "2024-03-31").columns
-        assert sorted((tuple(r) for r in got.select(*cols).collect()), key=str) == want
+    got = snap.advance(base, log, ["ID"], "2024-03-26", "2024-03-31")
+    cols = snap.rebuild(log, ["ID"], "2024-03-31").columns
+    assert sorted((tuple(r) for r in got.select(*cols).collect()), key=str) == want
     # A day without changes carries the base forward.
     same = snap.advance(base, log, ["ID"], "2024-04-05", "2024-04-05")
     assert same.count() == base.count()

@@ -51,9 +51,8 @@ def test_advance_equals_rebuild(spark, events, base_day, back):
     for keys in (["K1"], ["K1", "K2"], None):
         base = snap.rebuild(log, keys, base_date)
         want = _key(snap.rebuild(log, keys, as_of).collect(), cols)
-        for limit in (0, 100):
-            got = snap.advance(base, log, keys, replay, as_of, broadcast_keys=limit)
-            assert _key(got.collect(), cols) == want
+        got = snap.advance(base, log, keys, replay, as_of)
+        assert _key(got.collect(), cols) == want
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))

@@ -66,5 +66,13 @@ def records(content: str | Column) -> Column:
 
 
 def header_names(header: str | Column) -> Column:
-    """Column names of a header line, parsed like a record."""
-    return fields(header)
+    """Column names of a header line, parsed like a record; a carriage return
+    before its line end belongs to no name."""
+    return fields(F.regexp_replace(header, r"\r$", ""))
+
+
+def without_line_end(text: str | Column, header: str | Column) -> Column:
+    """A record of a file whose lines end in carriage return and newline, as its
+    header tells, without the carriage return."""
+    text, header = (F.col(c) if isinstance(c, str) else c for c in (text, header))
+    return F.when(header.endswith("\r"), F.regexp_replace(text, r"\r$", "")).otherwise(text)

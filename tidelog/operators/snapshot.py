@@ -119,37 +119,14 @@ def combine(base: DataFrame, log: DataFrame, replay_from, as_of) -> DataFrame:
     return kept.unionByName(changes, allowMissingColumns=True)
 
 
-# Up to this many distinct changed keys are broadcast when advancing a
-# snapshot; beyond it every row goes through the keyed shuffle.
-BROADCAST_KEYS = 1_000_000
-
-
-def advance(base: DataFrame, log: DataFrame, keys: list[str] | None, replay_from, as_of,
-            broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def advance(base: DataFrame, log: DataFrame, keys: list[str] | None, replay_from, as_of) -> DataFrame:
     """Snapshot on ``as_of`` from the snapshot ``base`` of an earlier day.
 
     Replaying every log day from ``replay_from`` (at most the day after the
     base) makes the result equal a rebuild even when files stamped before
     the base landed after it: any later delete is replayed too, and the
-    trimmed base keeps keyless tables from counting the overlap twice.
-
-    Keyed tables: a day's changes touch few keys, so the distinct changed
-    keys are counted first.  When there are at most ``broadcast_keys`` of
-    them they are broadcast, base rows of untouched keys pass through
-    without a shuffle, and only touched keys are reduced.  Above the bound
-    the whole union is reduced by the keyed window instead.
+    trimmed base keeps keyless tables from counting the overlap twice.  Base
+    rows and changes go through one reduction, whatever their number; each
+    task forwards one row per key.
     """
-    if not keys:
-        return reduce(combine(base, log, replay_from, as_of), None, as_of)
-    kept, changes = base_and_changes(base, log, replay_from, as_of)
-    touched = changes.select(*keys).distinct()
-    if touched.limit(broadcast_keys + 1).count() > broadcast_keys:
-        return reduce(combine(base, log, replay_from, as_of), keys, as_of)
-    small = F.broadcast(touched)
-    cond = [kept[k].eqNullSafe(small[k]) for k in keys]
-    untouched = stamp_snapshot(live_rows(kept.join(small, cond, "left_anti")), as_of)
-    affected = kept.join(small, cond, "left_semi")
-    merged = reduce(affected.unionByName(changes, allowMissingColumns=True), keys, as_of)
-    out = untouched.unionByName(merged, allowMissingColumns=True)
-    cols = [c for c in out.columns if c != SNAPSHOT_DATE]
-    return out.select(*cols, SNAPSHOT_DATE)
+    return reduce(combine(base, log, replay_from, as_of), keys, as_of)

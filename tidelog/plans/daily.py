@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelog import session
 from tidelog.operators import snapshot as snap
 from tidelog.plans.ingest import for_each_table
 from tidelog.sources import catalog, eventlog
@@ -29,8 +30,12 @@ class SnapshotRun:
 
 
 def build_snapshot(spark: SparkSession, log: DataFrame, store: str, keys: list[str] | None,
-                   as_of, replay_from=None) -> tuple[DataFrame, str]:
-    """The snapshot of ``as_of`` as a DataFrame, and how it was made."""
+                   as_of, replay_from=None, log_path: str | None = None) -> tuple[DataFrame, str]:
+    """The snapshot of ``as_of`` as a DataFrame, and how it was made.
+
+    With ``log_path``, days that got log files after the base was made are
+    replayed as well, so late files count; a base that does not say when it
+    read the log is not used."""
     t = snap.as_date(as_of)
     base_date = t - dt.timedelta(days=1)
     base = eventlog.read_snapshot(spark, store, base_date)
@@ -38,21 +43,30 @@ def build_snapshot(spark: SparkSession, log: DataFrame, store: str, keys: list[s
         base = base.where(F.col("Op") == "S")
         if eventlog.has_rows(base):
             r = snap.as_date(replay_from) if replay_from is not None else base_date
+            if log_path is not None:
+                read_at = eventlog.log_read_at(spark, store, base_date)
+                if read_at is None:
+                    return snap.rebuild(log, keys, t), "rebuilt"
+                # Two seconds cover storage that keeps whole seconds only.
+                r = min(r, eventlog.first_day_written_since(spark, log_path, read_at - 2000) or r)
             return snap.advance(base, log, keys, r, t), "advanced"
     return snap.rebuild(log, keys, t), "rebuilt"
 
 
 def snapshot_table(spark: SparkSession, log_path: str, store: str, keys: list[str] | None,
                    as_of, replay_from=None, files: int | None = None,
-                   log: DataFrame | None = None) -> SnapshotRun:
+                   log: DataFrame | None = None, read_at: int | None = None) -> SnapshotRun:
     """Write the snapshot of ``as_of`` for the log at ``log_path`` into
     ``store``; ``replay_from`` lowers the replay start when files stamped
     before the base landed after it.  ``log`` may pass the log already read
-    (its merged schema is then not read again)."""
-    if log is None:
+    (its merged schema is then not read again), and ``read_at`` the storage
+    time just before that."""
+    if log is None or read_at is None:
+        read_at = session.storage_time(spark, store)
         log = eventlog.read_log(spark, log_path)
-    df, method = build_snapshot(spark, log, store, keys, as_of, replay_from)
+    df, method = build_snapshot(spark, log, store, keys, as_of, replay_from, log_path)
     eventlog.write_snapshot(df, store, as_of, keys, files=files)
+    eventlog.mark_log_read(spark, store, as_of, read_at)
     return SnapshotRun(log_path, snap.as_date(as_of), method, eventlog.snapshot_partition(store, as_of))
 
 
@@ -63,9 +77,10 @@ def backfill(spark: SparkSession, log_path: str, store: str, keys: list[str] | N
     runs = []
     day = snap.as_date(first)
     end = snap.as_date(last)
+    read_at = session.storage_time(spark, store)
     log = eventlog.read_log(spark, log_path)
     while day <= end:
-        runs.append(snapshot_table(spark, log_path, store, keys, day, log=log))
+        runs.append(snapshot_table(spark, log_path, store, keys, day, log=log, read_at=read_at))
         day += dt.timedelta(days=1)
     return runs
 
@@ -99,11 +114,12 @@ def snapshot_lake(spark: SparkSession, lake_root: str, snapshot_root: str, catal
         keys = list(by_path[tpath])
         log_path = f"{lake_root}/{tpath}"
         store = f"{snapshot_root.rstrip('/')}/{tpath}"
+        read_at = session.storage_time(spark, store)
         log = eventlog.read_log(spark, log_path)
         if any(k not in log.columns for k in keys):
             results[tpath] = (tpath, keys, bool(keys), None, "failed: unknown key column")
             return
-        run = snapshot_table(spark, log_path, store, keys or None, as_of, log=log)
+        run = snapshot_table(spark, log_path, store, keys or None, as_of, log=log, read_at=read_at)
         n = spark.read.parquet(run.path).count()
         results[tpath] = (tpath, keys, bool(keys), n, "keyed" if keys else "keyless")
 

@@ -127,7 +127,9 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
     parsed_path = f"{work}/parsed-{run_id}"
     long = staging.parsed(st, pending)
     long.write.partitionBy("table_path").mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    # The schema is known, also where no file has a record.  An empty table path
+    # (files directly under the bucket) is read back as NULL.
+    parsed = spark.read.schema(long.schema).parquet(parsed_path).na.fill("", ["table_path"])
     counts = parsed.groupBy("file_path").agg(F.count("*").alias("records"))
     report = (
         pending.select("file_path", "table_path", "kind", "stamp")
@@ -144,7 +146,7 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
     ledger_lock = threading.Lock()
 
     def one_table(tpath: str) -> None:
-        log_path = f"{lake_root}/{tpath}"
+        log_path = f"{lake_root}/{tpath}".rstrip("/")
         existing = eventlog.read_log(spark, log_path)
         cols = _merge_columns(existing.columns, ["Op", *headers.get(tpath, [])])
         table_long = parsed.where(F.col("table_path") == tpath)

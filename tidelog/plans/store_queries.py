@@ -298,11 +298,11 @@ def late_change_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """A current ACCOUNT table started from the 2024-03-31 snapshot and
+    """A current ACCOUNT table started from the log up to 2024-03-31 and
     merged with the staged change files in landing-day batches (each batch
     merged twice to show reruns change nothing)."""
     table = CurrentTable(spark, session.work_dir(spark, "current") + "/" + ds.ACCOUNT, ds.ACCOUNT_KEY)
-    table.initialize(snap.rebuild(_account(spark, root), ds.ACCOUNT_KEY, MARCH_31))
+    table.initialize(snap.until(_account(spark, root), MARCH_31))
     st = ds.staged(spark, root)
     files = staging.accepted(st.objects).where(
         (F.col("table_path") == ds.ACCOUNT) & (F.col("kind") == "change"))

@@ -60,6 +60,21 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def storage_time(spark: SparkSession, folder: str) -> int:
+    """The time of the storage that holds ``folder``, in milliseconds, to compare
+    with the times of its files: that of an empty file made and removed here."""
+    fs, p = _fs_path(spark, f"{folder.rstrip('/')}/_clock-{uuid.uuid4().hex}")
+    fs.create(p).close()
+    now = fs.getFileStatus(p).getModificationTime()
+    fs.delete(p, False)
+    return int(now)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Delete a work folder that the calling job created in this same run
     (for example an intermediate copy under :func:`work_dir`).  Never call

@@ -80,8 +80,8 @@ def lake_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path")
     )
-    root_name = root.rstrip("/").split("/")[-1]
-    rel = F.regexp_extract("path", "/" + re.escape(root_name) + r"/(.*)/cdc_year=", 1)
+    inside = re.escape(re.sub(r"^[A-Za-z][\w+.-]*:/*|^/+", "", root).rstrip("/"))
+    rel = F.regexp_extract("path", r"^(?:[A-Za-z][\w+.-]*:)?/*" + inside + r"/(.*)/cdc_year=", 1)
     day = F.regexp_extract("path", r"/cdc_year=(\d+)/cdc_month=(\d+)/cdc_day=(\d+)/", 0)
     return files.select(
         "path",

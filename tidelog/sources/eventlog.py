@@ -144,6 +144,28 @@ def previous_snapshot(snapshots: DataFrame, run_date) -> DataFrame:
     )
 
 
+def mark_log_read(spark: SparkSession, store: str, as_of, read_at: int) -> None:
+    """Record when the log was read for the snapshot of ``as_of``."""
+    session.make_folder(spark, f"{store.rstrip('/')}/_log_read/{as_date(as_of).isoformat()}/{read_at}")
+
+
+def log_read_at(spark: SparkSession, store: str, as_of) -> int | None:
+    """When the log was last read for the snapshot of ``as_of``, if recorded."""
+    times = session.child_dirs(spark, f"{store.rstrip('/')}/_log_read/{as_date(as_of).isoformat()}")
+    return max(map(int, times), default=None)
+
+
+def first_day_written_since(spark: SparkSession, log_path: str, since: int):
+    """The earliest change day with a log file written at ``since`` (storage
+    time, milliseconds) or later; None without any.  Only the listing is read."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        .load(log_path).where(F.col("modificationTime") >= F.timestamp_millis(F.lit(since))).select("path")
+    )
+    part = lambda name: F.regexp_extract("path", rf"/cdc_{name}=(\d+)/", 1).cast("int")
+    return files.agg(F.min(F.make_date(part("year"), part("month"), part("day")))).first()[0]
+
+
 def has_rows(df: DataFrame) -> bool:
     """True when ``df`` has at least one row; stops at the first row."""
     return not df.isEmpty()

@@ -73,7 +73,7 @@ def from_directory(spark: SparkSession, root: str, uri_root: str | None = None)
         .option("lineSep", "\n")
         .load(root)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            plain_path(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
             F.col("value").alias("line"),
@@ -132,7 +132,7 @@ def file_lines(raw: DataFrame, root: str, uri_root: str | None = None) -> DataFr
     records, header first) from whole-file text rows (``value`` plus the
     ``_metadata`` of a file source); works on streaming DataFrames too."""
     files = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         csv.records("value").alias("lines"),
@@ -155,6 +155,11 @@ def split_files(raw: DataFrame, root: str, uri_root: str | None = None) -> Stagi
     return Staging(objects, records)
 
 
+def plain_path(path: Column) -> Column:
+    """A file source's path as listings spell it: without percent codes."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def rebase(path: Column, root: str, uri_root: str) -> Column:
     """Replace the local ``root`` prefix of a file URI by ``uri_root``."""
     local = root
@@ -216,11 +221,11 @@ def parsed(staging: Staging, files: DataFrame | None = None) -> DataFrame:
     if files is None:
         files = accepted(staging.objects)
     meta = files.select(
-        "file_path", "table_path", "kind", "stamp", csv.header_names("header").alias("names")
+        "file_path", "table_path", "kind", "stamp", csv.header_names("header").alias("names"), "header"
     )
     return staging.records.join(meta, "file_path").select(
         "table_path", "file_path", "record_no", "kind", "stamp", "names",
-        csv.fields("text").alias("fields"),
+        csv.fields(csv.without_line_end("text", "header")).alias("fields"),
     )
 
 
@@ -271,8 +276,8 @@ def accepted_records(files: DataFrame) -> DataFrame:
     acc = accepted(objects)
     return acc.select(
         "table_path", "file_path", "kind", "stamp", csv.header_names("header").alias("names"),
-        F.posexplode("lines").alias("pos", "text"),
+        "header", F.posexplode("lines").alias("pos", "text"),
     ).where("pos > 0").select(
         "table_path", "file_path", (F.col("pos") - 1).cast("long").alias("record_no"), "kind", "stamp",
-        "names", csv.fields("text").alias("fields"),
+        "names", csv.fields(csv.without_line_end("text", "header")).alias("fields"),
     )
