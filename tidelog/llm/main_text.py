@@ -185,7 +185,7 @@ def frame_nodes(pages: DataFrame) -> DataFrame:
     size = seen.groupBy("host", "page").agg(F.count("*")).groupBy("host").agg(F.count("*").alias("pages"))
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in ("content", "presentation"))))
     counted = seen.select("host", "node", kinds.alias("entry")).groupBy("host", "node", "entry").agg(F.count("*").alias("n"))
-    entropy = (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")) / F.log(F.sum("n"))
+    entropy = F.try_divide(F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n"), F.log(F.sum("n")))
     spread = counted.groupBy("host", "node", "entry.kind").agg(entropy.alias("entropy"), F.sum("n").alias("n"))
     nodes = spread.groupBy("host", "node").agg(F.avg("entropy").alias("importance"), F.max("n").alias("n")).join(size, "host")
     low = nodes.where((F.col("n") >= PAGES) & (F.col("n") >= SHARE * F.col("pages")) & (F.col("importance") < LOW))

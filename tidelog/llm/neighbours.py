@@ -64,6 +64,8 @@ def _hashed(tables: int, probes: int, every: int):
                     length = np.linalg.norm(vectors, axis=1)
                 good = np.isfinite(vectors).all(1) & (length > 0)
                 rows, vectors = rows[good], vectors[good]
+                if not len(rows):
+                    continue
                 unit = vectors / np.abs(vectors).max(1, keepdims=True)
                 axes = np.stack([nearest_axes(unit, t, probes) for t in range(tables)], 1) + (int(size) << _LENGTH_SHIFT)
                 asks = ids[rows] % every == 0
