@@ -21,10 +21,10 @@ from tidelog.llm.saved import saved
 
 #: Labelled documents of each combination of categories that the chain learns
 #: from, and how many telling words of each category it may use.
-SAMPLE = 5000
-WORDS = 400
+SAMPLE = 1000
+WORDS = 150
 FOLDS = 5
-STEPS = 300
+STEPS = 120
 PENALTY = 1e-4
 
 
@@ -98,7 +98,9 @@ def train(labelled: DataFrame, categories: list[str], sample: int = SAMPLE) -> C
     or text teach nothing; without rows the chain finds nothing."""
     order = Window.partitionBy(*categories).orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = labelled.where(" AND ".join(f"{c} IS NOT NULL" for c in ["text", *categories]))
-    chosen = labelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
+    ranked = labelled.select("doc_id", *categories).withColumn("rank", F.row_number().over(order))
+    ids = F.broadcast(ranked.where(F.col("rank") <= sample).select("doc_id").distinct())  # a sample at most for each combination
+    chosen = labelled.join(ids, "doc_id", "left_semi")
     rows = saved(chosen.select("text", *(F.col(c).cast("int").alias(c) for c in categories)).mapInArrow(
         _word_rows(categories), ", ".join(f"{c} int" for c in categories) + ", words array<bigint>"))
     totals = rows.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()
