@@ -118,3 +118,49 @@ def test_ingest_ledger_report(spark, size):
             t[5] += 1
     want = {k: tuple(v) for k, v in acc.items() if v[0] + v[1] + v[5] > 0}
     assert got == want
+
+
+@pytest.mark.parametrize("size", SIZES)
+@pytest.mark.parametrize("query, table, kind", [
+    (sq.scan_full_load, "crm/core/CONTACT", "load"),
+    (sq.tag_full_load, "erp/stock/SHIPMENT", "load"),
+    (sq.enrich_events, "erp/sales/ORDER_LINE", "change"),
+])
+def test_parsed_records(spark, size, query, table, kind):
+    root = _root(size)
+    df = query(spark, root)
+    got = sorted(_key(*r) for r in df.collect())
+    want = sorted(_key(*[e.get(c) for c in df.columns]) for e in ref.staged_events(root, table, kinds=(kind,)))
+    assert got == want and got
+    assert ("Op" in df.columns) == (query is not sq.scan_full_load)
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_quarantine_bad_records(spark, size):
+    root = _root(size)
+    fields = {o["file_path"]: len(ref.parse(o["header"])) for o in ref.rows(root, "staged_files")
+              if ref.classify(o)[0] in ("load", "change") and o["header"] is not None}
+    want = [_key(r["file_path"], r["record_no"], fields[r["file_path"]], len(ref.parse(r["text"])))
+            for r in ref.rows(root, "staged_records")
+            if r["file_path"] in fields and len(ref.parse(r["text"])) != fields[r["file_path"]]]
+    assert sorted(_key(*r) for r in sq.quarantine_bad_records(spark, root).collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_scan_event_log_merges_schemas(spark, size):
+    root = _root(size)
+    df = stq.scan_event_log(spark, root)
+    events = _log(root) + ref.staged_events(root, "erp/sales/ACCOUNT")
+    assert "TIER" in df.columns
+    assert sorted(_key(*r) for r in df.collect()) == sorted(_key(*[e.get(c) for c in df.columns]) for e in events)
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_primary_key_lookup(spark, size):
+    root = _root(size)
+    got = {r["table_path"]: (r["key_columns"], r["status"]) for r in stq.primary_key_lookup(spark, root).collect()}
+    status = {"erp/sales/ACCOUNT": "keyed", "erp/sales/ORDER_LINE": "keyed", "erp/stock/WAREHOUSE": "keyed",
+              "erp/stock/SHIPMENT": "unknown_column", "crm/core/CONTACT": "keyless", "erp/audit/ACCOUNT_LOG": "keyless"}
+    keys = {path: list(dict.fromkeys(r["COLUMN_NAME"] for r in ref.rows(root, "key_catalog")
+                                     if r["TABLE_NAME"] == path.rsplit("/", 1)[1])) for path in status}
+    assert got == {path: (keys[path], status[path]) for path in status}

@@ -211,8 +211,8 @@ def primary_key_lookup(spark: SparkSession, root: str) -> DataFrame:
         log_tables = part if log_tables is None else log_tables.unionByName(part)
     staged_tables = staging.accepted(ds.table(spark, root, "staged_files")).select(
         "table_path", csv.header_names("header").alias("cols"))
-    tables = log_tables.unionByName(staged_tables).groupBy("table_path").agg(
-        F.array_distinct(F.flatten(F.collect_list("cols"))).alias("table_columns"))
+    tables = log_tables.unionByName(staged_tables).select("table_path", F.explode_outer("cols").alias("col")).groupBy(
+        "table_path").agg(F.collect_set("col").alias("table_columns"))
     cat = catalog.read_key_catalog(spark, f"{root.rstrip('/')}/key_catalog.parquet")
     return catalog.resolve_keys(tables, cat).select(
         "table_path", "table_name", "key_columns", catalog.key_status().alias("status"))
