@@ -20,10 +20,9 @@ def _data():
 def test_with_next_and_previous(spark):
     rows = _data()
     df = spark.createDataFrame(rows, "k string, seq string, v long")
-    order = [(F.col("seq"), True)]
-    got = {r["v"]: (r["next_v"], r["prev_v"]) for r in
-           with_previous(with_next(df, ["k"], order, ["v"], partitions=7), ["k"], order, ["v"],
-                         partitions=5).collect()}
+    span, order = F.substring("seq", 1, 3), [F.col("seq")]
+    both = with_previous(with_next(df, ["k"], span, order, ["v"]), ["k"], span, order, ["v"])
+    got = {r["v"]: (r["next_v"], r["prev_v"]) for r in both.collect()}
     by_key = {}
     for k, s, v in rows:
         by_key.setdefault(k, []).append((s, v))

@@ -2,8 +2,8 @@
 
 Events of a key are ordered by ``cdc_file_seq``, ties by the base name of
 ``cdc_filename``; copies of one event (same file and sequence key) count
-once.  Neighbours are found with the skew-safe operators of
-:mod:`tidelog.operators.sequence`, so a key holding a large share of the log
+once.  Neighbours are found within each hour of changes and linked across hours
+(:mod:`tidelog.operators.sequence`), so a key holding a large share of the log
 is spread over many tasks.
 """
 
@@ -18,11 +18,11 @@ from tidelog.operators.snapshot import is_live
 
 
 def _order():
-    return [
-        (F.col("cdc_file_seq"), True),
-        (names.base_name("cdc_filename"), True),
-        (F.col("cdc_filename"), True),
-    ]
+    return [F.col("cdc_file_seq"), names.base_name("cdc_filename"), F.col("cdc_filename")]
+
+
+def _change_hour():
+    return F.substring("cdc_file_seq", 1, len("yyyyMMdd-HH"))
 
 
 def distinct_events(log: DataFrame, key: str) -> DataFrame:
@@ -36,7 +36,7 @@ def versions(log: DataFrame, key: str) -> DataFrame:
     ``[valid_from, valid_to)`` up to the key's next event (NULL for the
     last).  A non-live event opens a gap."""
     ev = distinct_events(log, key).select(key, "cdc_filename", "cdc_file_seq", "Op", "cdc_last_modified")
-    nxt = with_next(ev, [key], _order(), ["cdc_last_modified"])
+    nxt = with_next(ev, [key], _change_hour(), _order(), ["cdc_last_modified"])
     return nxt.select(
         key, "cdc_filename", "cdc_file_seq", "Op",
         is_live().alias("live"),
@@ -50,7 +50,7 @@ def resurrections(log: DataFrame, key: str) -> DataFrame:
     (non-live events), ``revivals`` and ``last_revival_seq``."""
     ev = distinct_events(log, key).select(key, "cdc_filename", "cdc_file_seq",
                                           is_live().alias("live"))
-    prev = with_previous(ev, [key], _order(), ["live"])
+    prev = with_previous(ev, [key], _change_hour(), _order(), ["live"])
     revival = F.col("live") & (F.col("prev_live") == F.lit(False))
     return (
         prev.groupBy(key)

@@ -1,113 +1,67 @@
-"""Neighbouring events within a key, without a hot key landing in one task.
-
-``lead``/``lag`` over ``Window.partitionBy(key)`` sends every event of a key
-to a single task; a key that holds a third of a table would then be sorted
-by one executor.  :func:`with_next` instead range-partitions on the full
-order ``(group, order...)`` so that a hot key's events are spread over
-several partitions, takes the next row inside each partition, and patches
-the last row of each partition with the first row of the next non-empty
-partition.  The patch table has one row per partition, so its size is
-bounded by the partition count, not by the data, and it is broadcast.
-
-The range-partitioned rows are persisted before they are used twice:
-range bounds are sampled per evaluation, so two evaluations could assign a
-row to different partitions.  Recomputing a lost cached block reuses the
-same shuffle and partitioner, so the assignment stays consistent.
+"""Neighbouring events within a key and ranks over a table, without a hot key
+or the whole table landing in one task.
+
+``lead`` over ``Window.partitionBy(key)`` sends every event of a key to a
+single task.  :func:`with_next` and :func:`with_previous` divide a key's events
+into *spans* that follow one another, such as hours: neighbours are found
+inside each span, and the events at its edges are linked through one row per
+key and span.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Order = list[tuple[Column, bool]]
-
+from tidelog import session
 
-def _sort(order: Order) -> list[Column]:
-    return [e.asc_nulls_first() if asc else e.desc_nulls_last() for e, asc in order]
 
+def _with_neighbour(df, group, span, order, values, prefix, shift, edge) -> DataFrame:
+    rows = df.withColumn("_group", F.struct(*group)).withColumn("_span", span)
+    spans = rows.groupBy("_group", "_span").agg(edge(F.struct(*values), F.struct(*order)).alias("_edge"))
+    spans = spans.withColumn("_beyond", shift("_edge").over(Window.partitionBy("_group").orderBy("_span"))).drop("_edge")
+    inside = Window.partitionBy("_group", "_span").orderBy(*order)
+    near = rows.withColumn("_near", shift(F.struct(*values)).over(inside)).join(spans, ["_group", "_span"], "left")
+    found = F.coalesce("_near", "_beyond")
+    return near.select(*df.columns, *(found[v].alias(f"{prefix}{v}") for v in values))
 
-def _same(a: list[Column], b: list[Column]) -> Column:
-    cond = F.lit(True)
-    for x, y in zip(a, b):
-        cond = cond & x.eqNullSafe(y)
-    return cond
 
-
-def with_next(df: DataFrame, group: list[str], order: Order, values: list[str],
-              prefix: str = "next_", partitions: int | None = None) -> DataFrame:
+def with_next(df: DataFrame, group: list[str], span: Column, order: list[Column], values: list[str],
+              prefix: str = "next_") -> DataFrame:
     """Add ``<prefix><v>`` for each column in ``values``: the value of the next
     row of the same ``group`` in ``order``, NULL for a group's last row.
 
-    ``order`` is a list of ``(expression, ascending)`` pairs that makes the
-    order total within a group.
+    ``order`` makes the order total within a group; ``span`` is not NULL and
+    never decreases along it.  NULL is a group like any other.
     """
-    sort = [F.col(g).asc_nulls_first() for g in group] + _sort(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy(*sort)
-    carried = list(dict.fromkeys(group + values))
-    step = ranged
-    for c in carried:
-        step = step.withColumn(f"_lead_{c}", F.lead(c).over(w))
-    step = step.withColumn("_is_first", F.row_number().over(w) == 1).withColumn(
-        "_is_last", F.lead(F.lit(1)).over(w).isNull()
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    return _with_neighbour(df, group, span, order, values, prefix, F.lead, F.min_by)
 
-    # One row per non-empty partition: its first row and the previous
-    # non-empty partition, so that partition's last row finds its successor.
-    firsts = step.where("_is_first").select(
-        F.col("_part").alias("_fpart"), *[F.col(c).alias(f"_first_{c}") for c in carried]
-    )
-    firsts = firsts.withColumn("_prev_part", F.lag("_fpart").over(Window.orderBy("_fpart"))).drop(
-        "_fpart"
-    )
-    patched = step.join(
-        F.broadcast(firsts), F.col("_is_last") & (F.col("_part") == F.col("_prev_part")), "left"
-    )
 
-    inside = ~F.col("_is_last")
-    nxt = {c: F.when(inside, F.col(f"_lead_{c}")).otherwise(F.col(f"_first_{c}")) for c in carried}
-    exists = inside | F.col("_prev_part").isNotNull()
-    same = exists & _same([nxt[g] for g in group], [F.col(g) for g in group])
-    out = patched
-    for v in values:
-        out = out.withColumn(f"{prefix}{v}", F.when(same, nxt[v]))
-    drop = [c for c in out.columns if c.startswith(("_lead_", "_first_"))]
-    return out.drop(*drop, "_part", "_is_first", "_is_last", "_prev_part")
+def with_previous(df: DataFrame, group: list[str], span: Column, order: list[Column], values: list[str],
+                  prefix: str = "prev_") -> DataFrame:
+    """Like :func:`with_next` for the previous row."""
+    return _with_neighbour(df, group, span, order, values, prefix, F.lag, F.max_by)
 
 
-def with_previous(df: DataFrame, group: list[str], order: Order, values: list[str],
-                  prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
-    """Like :func:`with_next` for the previous row; ``order`` is given in
-    event order and reversed here."""
-    reverse = [(e, not asc) for e, asc in order]
-    return with_next(df, group, reverse, values, prefix=prefix, partitions=partitions)
-
-
-def with_position(df: DataFrame, order: Order, name: str = "position",
+def with_position(df: DataFrame, order: list[tuple[Column, bool]], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
-    """Add the 1-based rank of each row in ``order`` (a total order) without
-    a single-partition window: rows are range-partitioned and sorted, each
-    partition's row count (one row per partition) gives its offset, and the
-    rank is the offset plus the position inside the partition."""
-    sort = _sort(order)
+    """Add the 1-based rank of each row in ``order``, a list of ``(expression,
+    ascending)`` pairs that makes a total order.
+
+    Rows are range-partitioned and sorted once.  Row ids then hold a row's
+    partition (upper bits) and its place there; the sizes of the partitions
+    before, one row each, complete the rank.  The rows are checkpointed, as a
+    second evaluation could draw other range bounds.
+    """
+    sort = [e.asc_nulls_first() if asc else e.desc_nulls_last() for e, asc in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*sort))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
-    )
+    session.checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn(
+        "_row", F.monotonically_increasing_id()).checkpoint()
+    rows = ranged.withColumn("_part", F.shiftright("_row", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_part").agg(F.count("*").alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_row") - F.shiftleft("_part", 33)
+    return rows.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + place + 1).alias(name))
