@@ -110,3 +110,45 @@ def test_carriage_returns_are_kept(spark, tmp_path):
     st = staging.from_directory(spark, str(tmp_path / "stage"), uri_root="s3a://b")
     got = sorted((r["record_no"], r["text"]) for r in st.records.collect())
     assert got == [(0, 'I,1,"a\rb"'), (1, 'U,2,"c\r\nd"')]
+
+
+def test_stray_quotes_end_with_their_line(spark, tmp_path):
+    from tidelog.sources import staging
+
+    # Made-up file: quotes inside unquoted fields, a doubled quote at a line's end.
+    text = 'Op,ID,NOTE\nI,1,5" pipe\nI,2,x\nI,3,"a""\nb"" ,"\nI,4,6" and 7"\nI,5,"5"" pipe"\nU,6,\n'
+    folder = tmp_path / "stage" / "db" / "T"
+    folder.mkdir(parents=True)
+    (folder / "20240101-000000000.csv").write_text(text)
+    want = ['I,1,5" pipe', "I,2,x", 'I,3,"a""\nb"" ,"', 'I,4,6" and 7"', 'I,5,"5"" pipe"', "U,6,"]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("16", old):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            records = staging.from_directory(spark, str(tmp_path / "stage")).records.collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        assert [r["text"] for r in sorted(records, key=lambda r: r["record_no"])] == want
+    whole = spark.createDataFrame([(text,), ('Op,ID\nI,"1\nI,2\n',)], "v string").select(csv.records("v")).collect()
+    assert [r[0] for r in whole] == [["Op,ID,NOTE", *want], ["Op,ID", 'I,"1\nI,2']]
+
+
+def test_ingested_files_are_not_opened_again(spark, tmp_path):
+    from tidelog.plans import ingest
+    from tidelog.sources import eventlog, staging
+
+    # Made-up files.
+    stage, lake = tmp_path / "stage", str(tmp_path / "lake")
+    folder = stage / "db" / "a table"
+    folder.mkdir(parents=True)
+    (folder / "20240101-000000000.csv").write_text("Op,ID\nI,1\nI,2\n")
+    ingest.ingest_staging_root(spark, str(stage), lake, uri_root="s3a://b")
+    (folder / "20240101-000000001.csv").write_text("Op,ID,NEW\nI,3,x\n")
+    ledger = ingest.read_ledger(spark, f"{lake}/_ingest_ledger")
+    st = staging.from_directory(spark, str(stage), "s3a://b", ledger)
+    assert [r["file_path"] for r in st.objects.collect()] == ["s3a://b/db/a table/20240101-000000001.csv"]
+    assert [r["text"] for r in st.records.collect()] == ["I,3,x"]
+    again = ingest.ingest_staging_root(spark, str(stage), lake, uri_root="s3a://b")
+    assert [r["records"] for r in again["ingested"].collect()] == [1]
+    log = eventlog.read_log(spark, f"{lake}/db/a table")
+    assert sorted((r["ID"], r["NEW"]) for r in log.collect()) == [("1", None), ("2", None), ("3", "x")]

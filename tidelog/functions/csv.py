@@ -24,9 +24,17 @@ QUOTED = r'"[^"]*(?:""[^"]*)*"'
 # an unquoted field, or nothing.
 FIELD = r',(' + QUOTED + r'[^,]*|[^,"][^,]*|)'
 
-# One record of a file: text outside quotes up to a newline; quoted
-# sections may span lines.
-RECORD = r'([^"\n]*(?:' + QUOTED + r'[^"\n]*)*)\n'
+# A field inside a file's text.  Only a quote at its start opens quotes; they may
+# span lines, and without a closing quote they last to the end of the text.  The
+# possessive forms never take half of a doubled quote for a closing one.
+CLOSED = r'"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^",\n][^,\n]*+'
+RECORD_FIELD = r'(?:' + CLOSED + r'|"[\s\S]*(?=\n\z)|)'
+
+# One record of a file: fields up to a newline outside quotes.
+RECORD = r'(' + RECORD_FIELD + r'(?:,' + RECORD_FIELD + r')*+)\n'
+
+# A line whose quoted fields all close on it.
+CLOSED_LINE = r'^(?:' + CLOSED + r'|)(?:,(?:' + CLOSED + r'|))*+\z'
 
 
 def _c(col: str | Column) -> Column:
@@ -76,3 +84,9 @@ def without_line_end(text: str | Column, header: str | Column) -> Column:
     header tells, without the carriage return."""
     text, header = (F.col(c) if isinstance(c, str) else c for c in (text, header))
     return F.when(header.endswith("\r"), F.regexp_replace(text, r"\r$", "")).otherwise(text)
+
+
+def leaves_open(line: Column) -> Column:
+    """Whether a quoted field is still open at the end of ``line``, which starts
+    outside quotes.  For a line inside quotes, put a quote before it."""
+    return F.contains(line, F.lit('"')) & ~line.rlike(CLOSED_LINE)

@@ -37,18 +37,16 @@ def table_events(st: Staging, files: DataFrame, columns: list[str] | None = None
     return lineage.enrich(staging.to_columns(long, cols), cols)
 
 
-def _merge_columns(existing: list[str], incoming: list[str]) -> list[str]:
-    out = [c for c in existing if c not in lineage.LINEAGE]
-    out += [c for c in incoming if c not in out]
-    return out
+def _event_columns(header: list[str]) -> list[str]:
+    """``Op`` and the columns of a batch.  Logs are read by column name, so a
+    batch needs no columns that only earlier ones had."""
+    return ["Op", *(c for c in header if c != "Op")]
 
 
 def ingest_files(spark: SparkSession, st: Staging, files: DataFrame, log_path: str) -> DataFrame:
     """Append the events of ``files`` (accepted files of one table) to the
     log at ``log_path``; returns the events that were new."""
-    existing = eventlog.read_log(spark, log_path)
-    cols = _merge_columns(existing.columns, ["Op", *staging.header_columns(files)])
-    events = table_events(st, files, cols)
+    events = table_events(st, files, _event_columns(staging.header_columns(files)))
     fresh = eventlog.new_events(spark, events, log_path, file_days(files))
     eventlog.append_log(fresh, log_path)
     return fresh
@@ -147,8 +145,7 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
 
     def one_table(tpath: str) -> None:
         log_path = f"{lake_root}/{tpath}".rstrip("/")
-        existing = eventlog.read_log(spark, log_path)
-        cols = _merge_columns(existing.columns, ["Op", *headers.get(tpath, [])])
+        cols = _event_columns(headers.get(tpath, []))
         table_long = parsed.where(F.col("table_path") == tpath)
         events = lineage.enrich(staging.to_columns(table_long, cols), cols)
         fresh = eventlog.new_events(spark, events, log_path, days.get(tpath, []))
@@ -181,6 +178,8 @@ def ingest_staging_root(spark: SparkSession, staging_root: str, lake_root: str,
                         uri_root: str | None = None, ledger_path: str | None = None,
                         parallelism: int = 4) -> dict:
     """Ingest every accepted file found under ``staging_root`` into the logs
-    under ``lake_root`` (see :func:`ingest_lake`)."""
-    st = staging.from_directory(spark, staging_root, uri_root)
+    under ``lake_root`` (see :func:`ingest_lake`).  Files that the ledger holds
+    are not opened again."""
+    ledger_path = ledger_path or f"{lake_root.rstrip('/')}/_ingest_ledger"
+    st = staging.from_directory(spark, staging_root, uri_root, read_ledger(spark, ledger_path))
     return ingest_lake(spark, st, lake_root, ledger_path=ledger_path, parallelism=parallelism)

@@ -66,31 +66,18 @@ def new_events(spark: SparkSession, df: DataFrame, path: str,
     ``df`` touches.  Appending only these makes a retried ingest safe.
 
     ``days`` (the change days of the batch) can be given from file
-    metadata, since every record of a file shares its file's day.  Only
-    files that the log already holds on those days (a retry) go through the
-    anti-join; the rest of the batch is appended as it is.
+    metadata, since every record of a file shares its file's day.  Only the
+    folders of those days are listed and read, two columns of them.
     """
-    if not session.path_exists(spark, path):
-        return df
-    existing = read_log(spark, path)
-    if "cdc_file_seq" not in existing.columns:
-        return df
     if days is None:
         days = [tuple(r) for r in df.select(*PARTITIONS).distinct().collect()]
-    if not days:
-        return df
-    cond = F.lit(False)
-    for y, m, d in days:
-        cond = cond | ((F.col("cdc_year") == y) & (F.col("cdc_month") == m) & (F.col("cdc_day") == d))
-    on_days = existing.where(cond)
-    # File names present on those days: one row per file, metadata-sized.
-    held = [r[0] for r in on_days.select("cdc_filename").distinct().collect()]
-    if not held:
+    folders = [f"{path}/" + "/".join(f"{c}={v}" for c, v in zip(PARTITIONS, day)) for day in days]
+    folders = [f for f in folders if session.path_exists(spark, f)]
+    if not folders:
         return df
-    retried = F.col("cdc_filename").isin(held)
-    seen = on_days.where(retried).select("cdc_filename", "cdc_file_seq")
-    again = df.where(retried).join(seen, ["cdc_filename", "cdc_file_seq"], "left_anti")
-    return df.where(~retried).unionByName(again)
+    event = ["cdc_filename", "cdc_file_seq"]
+    held = spark.read.schema("cdc_filename string, cdc_file_seq string").parquet(*folders)
+    return df.join(held, event, "left_anti").select(*df.columns)
 
 
 def snapshot_partition(store: str, as_of) -> str:

@@ -23,9 +23,10 @@ import os
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidelog import session
 from tidelog.functions import csv, names
 
 ACCEPTED_KINDS = ("load", "change")
@@ -45,86 +46,98 @@ def from_tables(objects: DataFrame, records: DataFrame) -> Staging:
     )
 
 
-def from_directory(spark: SparkSession, root: str, uri_root: str | None = None) -> Staging:
-    """Staging read from CSV files under ``root`` (any depth).
+def from_directory(spark: SparkSession, root: str, uri_root: str | None = None,
+                   done: DataFrame | None = None) -> Staging:
+    """Staging read from CSV files under ``root`` (any depth), without the files
+    whose ``file_path`` is in ``done``: those are listed, but never opened.
 
     Files are read as lines, so a large file is split over many tasks like
-    any text file.  Records are put back together by CSV quoting: a line
-    starts a record when the number of ``"`` before it in its file is even.
-    That count is a prefix sum in two levels (inside each split, then over
-    the splits of a file, one row per split), so no file is ever gathered
-    into one task; a record spanning lines is joined by grouping its lines.
+    any text file; :func:`records_from_lines` puts records back together.  The
+    records are kept in the session's checkpoint folder, so that headers and
+    records come from one reading of the files.
     ``uri_root``, when given, replaces ``root`` at the start of each path so
     that lineage records the canonical URI of a mirrored or mounted bucket.
 
     Hidden objects (``_SUCCESS``, ``_temporary/...``) are not listed by
     Spark's file index and so never appear here.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"),
-                F.col("modificationTime").alias("landed_at"))
-    )
-    lines = (
-        spark.read.format("text")
-        .option("recursiveFileLookup", True)
-        .option("lineSep", "\n")
-        .load(root)
-        .select(
-            plain_path(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.col("value").alias("line"),
-        )
+    def canonical(path: Column) -> Column:
+        return path if uri_root is None else rebase(path, root, uri_root)
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select(
+        canonical(F.col("path")).alias("file_path"), F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("landed_at"), F.col("_metadata.file_path").alias("_source"))
+    files = spark.read.format("text").option("recursiveFileLookup", True).option("lineSep", "\n").load(root)
+    if done is not None:
+        listing = listing.join(done.select("file_path"), "file_path", "left_anti")
+        # Names only, as in Spark's own file index; the filter prunes that index.
+        new = [r["_source"] for r in listing.select("_source").collect()]
+        files = files.where(F.col("_metadata.file_path").isin(new))
+    lines = files.select(
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("line"),
     )
-    recs = records_from_lines(lines)
-    if uri_root is not None:
-        listing = listing.withColumn("file_path", rebase(F.col("file_path"), root, uri_root))
-        recs = recs.withColumn("file_path", rebase(F.col("file_path"), root, uri_root))
+    session.checkpoint_root(spark)
+    recs = records_from_lines(lines).withColumn("file_path", canonical(F.col("file_path"))).checkpoint()
     headers = recs.where(F.col("record_no") == -1).select("file_path", F.col("text").alias("header"))
-    objects = listing.join(headers, "file_path", "left")
-    records = recs.where(F.col("record_no") >= 0)
-    return Staging(objects, records)
+    objects = listing.drop("_source").join(headers, "file_path", "left")
+    return Staging(objects, recs.where(F.col("record_no") >= 0))
+
+
+def _quote_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``_was_closed`` and ``_was_open``: whether quotes are open before each
+    row of ``order``, if they were closed or open before its first row.
+
+    ``_if_closed`` and ``_if_open`` tell the same for the end of each row.  Where
+    both agree, the row settles the state whatever came before it; after that,
+    only the number of rows that turn the state round counts.
+    """
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    closed, opened = F.col("_if_closed"), F.col("_if_open")
+    turned = F.coalesce(F.sum((closed & ~opened).cast("int")).over(before), F.lit(0)) % 2 == 1
+    rows = rows.withColumn("_turned", turned)
+    settled = F.when(closed == opened, closed != F.col("_turned"))
+    rows = rows.withColumn("_settled", F.last(settled, ignorenulls=True).over(before))
+    state = lambda first: F.coalesce("_settled", F.lit(first)) != F.col("_turned")
+    return rows.withColumn("_was_closed", state(False)).withColumn("_was_open", state(True)).drop("_turned", "_settled")
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """``file_path, record_no, text`` from ordered lines
     (``file_path, block, pos, line``; ``pos`` increases within a split).
-    The header gets ``record_no = -1``."""
-    split = Window.partitionBy("file_path", "block")
-    in_split = split.orderBy("pos")
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    odd = (quotes % 2).cast("long")
-    marked = lines.withColumn("_odd", odd).withColumn(
-        "_odd_before", F.coalesce(F.sum("_odd").over(before), F.lit(0)))
-
-    # Quotes carried in from earlier splits of the same file.
-    per_split = marked.groupBy("file_path", "block").agg(F.sum("_odd").alias("_s"))
-    by_file = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_split.withColumn("_carry", F.coalesce(F.sum("_s").over(by_file), F.lit(0))).drop("_s")
-    starts = marked.join(carried, ["file_path", "block"]).withColumn(
-        "_start", (((F.col("_carry") + F.col("_odd_before")) % 2) == 0).cast("long"))
-
-    # Record index: record starts up to and including this line, counted
-    # the same two-level way.
-    upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = starts.withColumn("_starts_upto", F.sum("_start").over(upto))
-    split_starts = numbered.groupBy("file_path", "block").agg(F.sum("_start").alias("_n"))
-    offsets = split_starts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0))).drop("_n")
-    indexed = numbered.join(offsets, ["file_path", "block"]).withColumn(
-        "_rec", F.col("_offset") + F.col("_starts_upto") - 1)
-
-    grouped = indexed.groupBy("file_path", "_rec").agg(
+    The header gets ``record_no = -1``.
+
+    A line starts a record when no quoted field is open before it.  That is
+    found inside each split for both states it may start in, then over the
+    splits of a file, one row per split, so no file is gathered into one task.
+    A quoted field that is never closed takes the rest of its file.
+    """
+    order = Window.partitionBy("file_path", "block").orderBy("pos")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    line = F.col("line")
+    marked = _quote_state(
+        lines.withColumn("_if_closed", csv.leaves_open(line))
+        .withColumn("_if_open", ~F.contains(line, F.lit('"')) | csv.leaves_open(F.concat(F.lit('"'), line))), order)
+    marked = marked.withColumn("_n_closed", F.sum((~F.col("_was_closed")).cast("long")).over(upto)).withColumn(
+        "_n_open", F.sum((~F.col("_was_open")).cast("long")).over(upto))
+
+    end = lambda was: F.max_by(F.when(F.col(was), F.col("_if_open")).otherwise(F.col("_if_closed")), "pos")
+    splits = marked.groupBy("file_path", "block").agg(
+        end("_was_closed").alias("_if_closed"), end("_was_open").alias("_if_open"),
+        F.max("_n_closed").alias("_all_closed"), F.max("_n_open").alias("_all_open"))
+    by_file = Window.partitionBy("file_path").orderBy("block")
+    starts = F.when(F.col("_was_closed"), F.col("_all_open")).otherwise(F.col("_all_closed"))
+    earlier = F.sum(starts).over(by_file.rowsBetween(Window.unboundedPreceding, -1))
+    splits = _quote_state(splits, by_file).select(
+        "file_path", "block", F.col("_was_closed").alias("_opened"), F.coalesce(earlier, F.lit(0)).alias("_offset"))
+
+    number = F.col("_offset") + F.when(F.col("_opened"), F.col("_n_open")).otherwise(F.col("_n_closed")) - 2
+    grouped = marked.join(splits, ["file_path", "block"]).groupBy("file_path", number.alias("record_no")).agg(
         F.array_sort(F.collect_list(F.struct("block", "pos", "line"))).alias("_parts"))
     return grouped.select(
-        "file_path",
-        (F.col("_rec") - 1).cast("long").alias("record_no"),
-        F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
-    )
+        "file_path", "record_no", F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"))
 
 
 def file_lines(raw: DataFrame, root: str, uri_root: str | None = None) -> DataFrame:
