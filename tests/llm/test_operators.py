@@ -169,6 +169,16 @@ def test_neighbours_recall(spark):
     assert set(found) == set(range(0, 3000, 50)) and hits >= 0.9 * 5 * 60
 
 
+def test_neighbours_recall_in_small_tables(spark):
+    vectors = np.random.default_rng(4).normal(size=(500, 64))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_neighbours(frame, every=1).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T - 3 * np.eye(500)
+    true = {(q, int(v)) for q in range(500) for v in np.argsort(-near[q])[:5]}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_pages(spark):
     frame = "<div class=x1>same words on all pages</div>"
     page = "<nav>menu</nav>{}<article><h1>T {}</h1><p>One &amp; <b>two<p>three\n four</article><div class=comments><article>me</article></div>"
