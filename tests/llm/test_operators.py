@@ -192,3 +192,12 @@ def test_pages(spark):
     assert (verdicts[0]["host"], verdicts[0]["path"], verdicts[0]["rule"]) == ("h0.org", "/en/0", None)
     assert verdicts[202]["rule"] == "net/" and verdicts[202]["verdict"] == "block"
     assert verdicts[203]["verdict"] == "block" and verdicts[200]["verdict"] == "allow" and verdicts[200]["host"] == ""
+
+
+def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
+    link = '<a href="http://{}/">l</a>'.format
+    rows = [(0, "http://bad.net/", "")] + [(k, f"http://h{k}.com/", link("bad.net") + link("good.com") * (k % 2)) for k in range(1, 41)]
+    rows += [(50, "http://far.com/", link("h2.com")), (51, "http://good.com/", link("else.com"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    verdicts = {r["page_id"]: r["verdict"] for r in link_trust.judge(pages).collect()}
+    assert {k for k, v in verdicts.items() if v == "allow"} == {51}

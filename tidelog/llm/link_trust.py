@@ -4,8 +4,10 @@ Rules decide the pages that they fit.  For the others, trust and distrust
 spread from the hosts that the rules know over the graph of links between
 hosts.  Trust follows links from hosts with allowed pages (personalised
 PageRank); distrust follows them backwards from hosts with blocked pages, so
-that it reaches those who link there.  A host is blocked if its distrust is at
-least ``BLOCK_FROM`` and above its trust.
+that it reaches those who link there.  A link straight to a blocked host counts
+in full, however many others link there too; distrust from further away counts
+by the share of a host's links that lead to it.  A host is blocked if its
+distrust is at least ``BLOCK_FROM`` and above its trust.
 """
 
 from __future__ import annotations
@@ -50,10 +52,10 @@ def _spread(hosts: DataFrame, links: DataFrame) -> DataFrame:
     """``host, trust, distrust`` from ``hosts (host, allowed, blocked)``, the
     shares of pages that rules decide, and distinct ``links (source, target)``."""
     out = links.groupBy("source").agg(F.count("*").alias("out"))
-    into = links.groupBy("target").agg(F.count("*").alias("into"))
-    links = saved(links.join(out, "source").join(into, "target"))
+    links = saved(links.join(out, "source"))
     known = links.select(F.explode(F.array("source", "target")).alias("host")).distinct()
-    seeds = saved(hosts.join(known, "host", "full").na.fill(0.0, ["allowed", "blocked"]))
+    direct = links.join(hosts, links["target"] == hosts["host"]).groupBy(F.col("source").alias("host")).agg(F.max("blocked").alias("direct"))
+    seeds = saved(hosts.join(known, "host", "full").join(direct, "host", "left").na.fill(0.0, ["allowed", "blocked", "direct"]))
     scores = seeds.select("host", F.col("allowed").alias("trust"), F.col("blocked").alias("distrust"))
     for _ in range(LOOKS):
         before = scores
@@ -61,11 +63,11 @@ def _spread(hosts: DataFrame, links: DataFrame) -> DataFrame:
             forward = links.join(scores, links["source"] == scores["host"]).select(
                 F.col("target").alias("host"), (F.col("trust") / F.col("out")).alias("trust"), F.lit(0.0).alias("distrust"))
             back = links.join(scores, links["target"] == scores["host"]).select(
-                F.col("source").alias("host"), F.lit(0.0).alias("trust"), (F.col("distrust") / F.col("into")).alias("distrust"))
+                F.col("source").alias("host"), F.lit(0.0).alias("trust"), (F.col("distrust") / F.col("out")).alias("distrust"))
             got = forward.unionByName(back).groupBy("host").agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d"))
             scores = seeds.join(got, "host", "left").select(
                 "host", (F.col("allowed") + FOLLOW * F.coalesce("t", F.lit(0.0))).alias("trust"),
-                (F.col("blocked") + FOLLOW * F.coalesce("d", F.lit(0.0))).alias("distrust"))
+                (F.col("blocked") + FOLLOW * F.greatest("direct", "d")).alias("distrust"))
         scores = saved(scores)
         old = before.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
         change = scores.join(old, "host").agg(F.max(F.greatest(F.abs(F.col("trust") - F.col("t")), F.abs(F.col("distrust") - F.col("d"))))).first()[0]
