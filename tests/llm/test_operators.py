@@ -201,3 +201,9 @@ def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     verdicts = {r["page_id"]: r["verdict"] for r in link_trust.judge(pages).collect()}
     assert {k for k, v in verdicts.items() if v == "allow"} == {51}
+
+
+def test_rules_judge_linked_hosts_without_pages(spark):
+    rows = [(1, "http://a.com/", '<a href="http://bad.net/x">l</a>'), (2, "http://b.com/", '<a href="http://de.example.com/de/">l</a>')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["verdict"] for r in link_trust.judge(pages).collect()} == {1: "block", 2: "allow"}

@@ -76,12 +76,21 @@ def _spread(hosts: DataFrame, links: DataFrame) -> DataFrame:
     return scores
 
 
+def _without_pages(links: DataFrame, hosts: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """``host, allowed, blocked`` of link targets that have no pages here, by
+    the rules for whole hosts."""
+    found = links.select(F.col("target").alias("host")).distinct().join(hosts, "host", "left_anti")
+    found = found.withColumn("found", matching_rule(F.col("host"), F.lit("/"), rules)).where("found IS NOT NULL")
+    return found.select("host", *(F.col("found").startswith(v).cast("double").alias(f"{v}ed") for v in ("allow", "block")))
+
+
 def judge(pages: DataFrame, rules: Sequence[str] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for each row of
     ``pages (page_id, url, html)``.
 
     ``rules`` is a short list, as a person writes it.  Scores count a host's own
     share of allowed or blocked pages as 1 at most, plus what links bring.
+    A linked host without pages counts as 1 if a rule covers all of it.
     Links of a host to itself do not count, nor do several between two hosts.
     A page without a host that no rule fits is allowed.
     """
@@ -94,7 +103,8 @@ def judge(pages: DataFrame, rules: Sequence[str] = RULES) -> DataFrame:
     targets = F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1))))
     links = pages.select(host.alias("source"), targets.alias("target")).withColumn("target", F.translate("target", _UPPER, _LOWER))
     links = saved(links.where("source != '' AND source != target").distinct())
-    scores = hosts.select("host", F.col("allowed").alias("trust"), F.col("blocked").alias("distrust")) if links.isEmpty() else _spread(hosts, links)
+    scores = hosts.select("host", F.col("allowed").alias("trust"), F.col("blocked").alias("distrust")) if links.isEmpty() else _spread(
+        hosts.unionByName(_without_pages(links, hosts, rules)), links)
     method = F.when((F.col("distrust") >= BLOCK_FROM) & (F.col("distrust") > F.col("trust")), "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", F.substring_index("found", " ", -1).alias("rule"),
