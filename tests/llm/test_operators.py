@@ -130,6 +130,17 @@ def test_secrets_are_judged_by_their_owners(spark):
     assert '[SECRET]" é' in masked and f"x {shared}" in masked and None in masked and len(found) == 9
 
 
+def test_opaque_tokens_that_few_owners_share_are_live(spark):
+    # Invented credentials.
+    few, many = "Zq7RtB2mXw9LkPs4VnHd", "Yw3KcN8pJf5TgMx6QbRe"
+    rows = [(k, f"x {few} y", f"o{k}") for k in range(2)] + [(k, f"x {many} y", f"o{k}") for k in range(2, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: (r["spans"], r["n_live"], r["n_examples"]) for r in secrets.scan(docs, "source", "doc_id").collect()}
+    assert found == {k: ("opaque:2:22", int(k < 2), int(k >= 2)) for k in range(8)}
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask(docs, "source", "doc_id").collect()}
+    assert masked == {k: "x [SECRET] y" if k < 2 else f"x {many} y" for k in range(8)}
+
+
 def test_language_and_toxicity_learn(spark, docs):
     kinds = {"aa": "der und nicht ein", "bb": "the and not one"}
     rows = [(k, " ".join(random.Random(k).choices(kinds[c].split(), k=20)) + (" vile" if k % 5 == 0 else ""), c, int(k % 5 == 0))

@@ -2,8 +2,8 @@
 
 Patterns propose candidates.  The hash of each value is then counted over the
 whole corpus, by distinct repositories and distinct owners: a value that many
-owners hold is a copied example, one that a few hold looks live.  Tokens of no
-known form are reported only if a single owner has them.
+owners hold is a copied example, one that a few hold looks live.  This goes for
+tokens of no known form as well.
 """
 
 from __future__ import annotations
@@ -72,8 +72,7 @@ def judged(found: DataFrame) -> DataFrame:
     each = found.select("doc_id", "digest", F.explode(F.concat("known", "opaque")).alias("span")).distinct()
     each = each.withColumn("value", F.col("span.value")).join(ownership(found), "value")
     common = F.col("owners") >= COMMON_OWNERS
-    reported = (F.col("span.kind") < len(KNOWN)) | (F.col("owners") == 1)
-    return each.where(reported).groupBy(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).agg(
+    return each.groupBy(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).agg(
         F.sort_array(F.collect_list(F.when(~common, F.col("span")))).alias("live"),
         F.sort_array(F.collect_list(F.when(common, F.col("span")))).alias("examples"))
 
