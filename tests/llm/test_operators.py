@@ -141,6 +141,14 @@ def test_opaque_tokens_that_few_owners_share_are_live(spark):
     assert masked == {k: "x [SECRET] y" if k < 2 else f"x {many} y" for k in range(8)}
 
 
+def test_values_in_very_many_repositories_are_examples(spark):
+    # Invented credentials.
+    rows = [(k, "x 0123456789abcdef0" if k < 100 else "x feedfacefeedface1", "one") for k in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask(docs, "source", "doc_id").collect()}
+    assert masked == {k: text if k < 100 else "x [SECRET]" for k, text, _ in rows}
+
+
 def test_language_and_toxicity_learn(spark, docs):
     kinds = {"aa": "der und nicht ein", "bb": "the and not one"}
     rows = [(k, " ".join(random.Random(k).choices(kinds[c].split(), k=20)) + (" vile" if k % 5 == 0 else ""), c, int(k % 5 == 0))

@@ -2,8 +2,8 @@
 
 Patterns propose candidates.  The hash of each value is then counted over the
 whole corpus, by distinct repositories and distinct owners: a value that many
-owners hold is a copied example, one that a few hold looks live.  This goes for
-tokens of no known form as well.
+owners or very many repositories hold is a copied example, any other looks live.
+This goes for tokens of no known form as well.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ KNOWN = {
 #: Long tokens that mix digits with letters of both cases.
 OPAQUE = r"((?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/-]*[0-9])(?=[a-z0-9_+/-]*[A-Z])(?=[A-Z0-9_+/-]*[a-z])[A-Za-z0-9_+/-]{20,}={0,2})"
 KINDS = [*KNOWN, "opaque"]
-#: A value that this many owners hold is an example.
-COMMON_OWNERS = 5
+#: A value that this many owners or this many repositories hold is an example.  A
+#: single owner may use a live one in dozens of repositories.
+COMMON_OWNERS, COMMON_REPOSITORIES = 5, 100
 MASK = "[SECRET]"
 
 
@@ -71,7 +72,7 @@ def judged(found: DataFrame) -> DataFrame:
     """``of_id, of_digest, live, examples``: the spans of every row that has any."""
     each = found.select("doc_id", "digest", F.explode(F.concat("known", "opaque")).alias("span")).distinct()
     each = each.withColumn("value", F.col("span.value")).join(ownership(found), "value")
-    common = F.col("owners") >= COMMON_OWNERS
+    common = (F.col("owners") >= COMMON_OWNERS) | (F.col("repositories") >= COMMON_REPOSITORIES)
     return each.groupBy(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).agg(
         F.sort_array(F.collect_list(F.when(~common, F.col("span")))).alias("live"),
         F.sort_array(F.collect_list(F.when(common, F.col("span")))).alias("examples"))
