@@ -171,6 +171,24 @@ def test_notices_are_told_apart(spark, docs):
     assert licenses.find_notices(docs).isEmpty()
 
 
+def test_short_notices_and_common_licences_are_found(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation".format
+    texts = {
+        "some words\nAll rights reserved.\nand more words": ["LicenseRef-All-Rights-Reserved"],
+        "# SPDX-License-Identifier: MIT\nimport os, sys": ["MIT"],
+        "# SPDX-License-Identifier: MIT-0\nimport os, sys": ["MIT-0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main": ["GPL-2.0-or-later"],
+        gnu(""): ["GPL"], gnu("Lesser "): ["LGPL"], gnu("Affero "): ["AGPL"],
+        "x This is free and unencumbered software released into the public domain. All rights reserved": ["Unlicense", "LicenseRef-All-Rights-Reserved"],
+        "all rights are reserved": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {k: [] for k in range(len(texts))}
+    for r in licenses.find_notices(rows).collect():
+        found[r["doc_id"]].append(r["license"])
+    assert list(found.values()) == list(texts.values())
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 32))
