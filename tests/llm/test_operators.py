@@ -231,6 +231,13 @@ def test_pages(spark):
     assert verdicts[203]["verdict"] == "block" and verdicts[200]["verdict"] == "allow" and verdicts[200]["host"] == ""
 
 
+def test_frame_goes_however_many_pages_the_host_has(spark):
+    box = "<div class=x1>same words in a box</div>"
+    rows = [(k, f"http://large.org/{k}", f"{box if k < 9 else ''}<div id=b>text {k}</div>") for k in range(500)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text.extract(pages).collect()} == {k: f"text {k}" for k in range(500)}
+
+
 def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
     link = '<a href="http://{}/">l</a>'.format
     rows = [(0, "http://bad.net/", "")] + [(k, f"http://h{k}.com/", link("bad.net") + link("good.com") * (k % 2)) for k in range(1, 41)]

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.link_trust import host_and_path
+from tidelog.llm.saved import saved
 
 #: A branch is removed below this importance, if at least this many different
-#: pages of the host have it, and at least this share of them.
-LOW, PAGES, SHARE = 0.3, 8, 0.02
+#: pages of the host have it.
+LOW, PAGES = 0.3, 8
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -157,7 +158,7 @@ def _can_go(e: Element) -> bool:
 def _branches(batches):
     for batch in batches:
         rows = []
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for host, digest, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             elements, blocks = parse(page.as_py())
             whole = xxhash.xxh64_intdigest("\n".join(t for _, t in blocks)) - (1 << 63)
             for element, text in blocks:
@@ -170,26 +171,25 @@ def _branches(batches):
                     content += e.text
                     presentation += e.inside
             for path, parts in merged.items():
-                rows.append((host, path - (1 << 63), *(xxhash.xxh64_intdigest("\n".join(p)) - (1 << 63) for p in parts), whole))
-        columns = zip(*rows) if rows else [[]] * 5
+                rows.append((host, digest, path - (1 << 63), *(xxhash.xxh64_intdigest("\n".join(p)) - (1 << 63) for p in parts), whole))
+        columns = zip(*rows) if rows else [[]] * 6
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, pa.string() if k == 0 else pa.int64()) for k, c in enumerate(columns)],
-            ["host", "node", "content", "presentation", "page"])
+            ["host", "digest", "node", "content", "presentation", "page"])
 
 
 def frame_nodes(pages: DataFrame) -> DataFrame:
-    """``host, nodes``: the nodes of low importance of each host's style tree,
-    from ``pages (host, html)``.  As each is on a ``SHARE`` of the host's pages,
-    there are at most as many as 1 / ``SHARE`` pages have."""
-    seen = pages.mapInArrow(_branches, "host string, node bigint, content bigint, presentation bigint, page bigint").distinct()
-    size = seen.groupBy("host", "page").agg(F.count("*")).groupBy("host").agg(F.count("*").alias("pages"))
+    """``host, digest, nodes``: which nodes of low importance in its host's style
+    tree each of ``pages (host, digest, html)`` has; pages without any are left out."""
+    found = saved(pages.mapInArrow(_branches, "host string, digest bigint, node bigint, content bigint, presentation bigint, page bigint"))
+    seen = found.drop("digest").distinct()
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in ("content", "presentation"))))
     counted = seen.select("host", "node", kinds.alias("entry")).groupBy("host", "node", "entry").agg(F.count("*").alias("n"))
     entropy = F.try_divide(F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n"), F.log(F.sum("n")))
     spread = counted.groupBy("host", "node", "entry.kind").agg(entropy.alias("entropy"), F.sum("n").alias("n"))
-    nodes = spread.groupBy("host", "node").agg(F.avg("entropy").alias("importance"), F.max("n").alias("n")).join(size, "host")
-    low = nodes.where((F.col("n") >= PAGES) & (F.col("n") >= SHARE * F.col("pages")) & (F.col("importance") < LOW))
-    return low.groupBy("host").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    nodes = spread.groupBy("host", "node").agg(F.avg("entropy").alias("importance"), F.max("n").alias("n"))
+    low = nodes.where((F.col("n") >= PAGES) & (F.col("importance") < LOW)).select("host", "node")
+    return found.select("host", "digest", "node").join(low, ["host", "node"]).groupBy("host", "digest").agg(F.collect_set("node").alias("nodes"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -198,7 +198,8 @@ def extract(pages: DataFrame) -> DataFrame:
     frame is left; pages without a host form one site."""
     host = host_and_path(F.col("url"))[0]
     pages = pages.select("page_id", "url", host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    nodes = frame_nodes(pages.select("host", "html"))
+    pages = pages.withColumn("digest", F.xxhash64("html"))
+    nodes = frame_nodes(pages.select("host", "digest", "html"))
     schema = pages.select("page_id", "url").schema.add("text", "string").add("n_chars", "long")
 
     def run(batches):
@@ -208,7 +209,7 @@ def extract(pages: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array([len(t) for t in found], pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    return pages.join(nodes, "host", "left").select("page_id", "url", "html", "nodes").mapInArrow(run, schema)
+    return pages.join(nodes, ["host", "digest"], "left").select("page_id", "url", "html", "nodes").mapInArrow(run, schema)
 
 
 def page_texts(spark, sf_dir: str) -> DataFrame:
