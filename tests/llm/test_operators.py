@@ -119,6 +119,19 @@ def test_leaks_are_found_under_edits(spark, docs):
     assert decontamination.without_items(docs, items.limit(0)).count() == docs.count()
 
 
+def test_quoted_parts_of_long_items_are_leaks(spark):
+    item = prose(23, 120)
+    half = item[: len(item) // 2].rsplit(" ", 1)[0]
+    texts = [f"{prose(24, 60)} {half}. {prose(25, 60)}", f"x {half.replace('n ', 'm ', 3)} y", f"x {item} y", prose(26, 300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.find_items(rows, items).collect()}
+    assert {k: r["edits"] for k, r in found.items()} == {0: 0, 1: 3, 2: 0} and decontamination.find_items(rows, items).count() == 3
+    quote = texts[0][found[0]["start"] : found[0]["end"]]
+    assert quote in half and len(quote) > len(half) - decontamination.STEP
+    assert [r["doc_id"] for r in decontamination.without_items(rows, items).collect()] == [3]
+
+
 def test_secrets_are_judged_by_their_owners(spark):
     # Invented credentials.
     key, shared = "0123456789abcdef0", "feedfacefeedface1"

@@ -6,6 +6,9 @@ edits shares at least m - q + 1 - k * q of its q-grams with the document (the
 q-gram lemma), all within k neighbouring diagonals.  Shared q-grams are counted
 in overlapping bands of 2k diagonals; bands that reach the bound are kept and
 checked by an alignment limited to the band.
+
+Long items are also looked for as overlapping passages, each with its own edits,
+so that a document which quotes only a part of one is found.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from tidelog.llm import arrays
 #: (fewer in short items, so that some q-grams are always shared).
 Q = 12
 EDITS = 0.07
+#: Bytes of a passage, and from one passage's start to the next: a quote of both
+#: together always holds a whole passage.
+PASSAGE, STEP = 120, 40
 #: Bytes of benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 16_000_000
 
@@ -60,7 +66,9 @@ def _grams(data: np.ndarray) -> np.ndarray:
 @dataclass
 class Index:
     ids: np.ndarray
-    texts: list[bytes]
+    texts: list[bytes]  # the items, then their passages
+    whole: list[int]  # the item that each text belongs to
+    begins: list[int]  # and where in it
     budgets: np.ndarray
     bounds: np.ndarray  # least shared q-grams
     grams: np.ndarray  # sorted, distinct
@@ -76,6 +84,9 @@ def _index(ids: list[int], texts: list[str]) -> Index:
         normal += [data[a : b - 1].tobytes().strip() for a, b in zip(bounds[:-1], bounds[1:])]
     long = [i for i, text in enumerate(normal) if len(text) >= Q]
     normal = [normal[i] for i in long]
+    parts = [(i, a) for i, t in enumerate(normal) if len(t) >= PASSAGE + STEP for a in [*range(0, len(t) - PASSAGE, STEP), len(t) - PASSAGE]]
+    whole, begins = [*range(len(normal)), *(i for i, _ in parts)], [0] * len(normal) + [a for _, a in parts]
+    normal += [normal[i][a : a + PASSAGE] for i, a in parts]
     sizes = np.array([len(t) for t in normal], np.int64)
     budgets = np.maximum(0, np.minimum(sizes * EDITS, (sizes - Q - 3) / Q)).astype(np.int64)
     grams = [_grams(np.frombuffer(t, np.uint8)) for t in normal]
@@ -87,7 +98,7 @@ def _index(ids: list[int], texts: list[str]) -> Index:
     member = np.zeros(1 << 22, bool)
     member[((values * _FACTOR) >> np.uint64(42)).astype(np.int64)] = True
     least = np.maximum(1, sizes - Q + 1 - budgets * Q)
-    return Index(np.array(ids, np.int64)[long], normal, budgets, least, values, np.append(first, len(every)),
+    return Index(np.array(ids, np.int64)[long], normal, whole, begins, budgets, least, values, np.append(first, len(every)),
                  item[order], place[order], member)
 
 
@@ -117,7 +128,8 @@ def alignment(item: bytes, region: bytes, budget: int) -> tuple[int, int] | None
 
 
 def _matches(index: Index, data: np.ndarray, bounds: np.ndarray):
-    """``text, item, edits, start, end`` of items in normal texts."""
+    """``text, item, edits, start, end`` of items, or of parts of long ones, in
+    normal texts."""
     grams = _grams(data)
     near = np.flatnonzero(index.member[((grams * _FACTOR) >> np.uint64(42)).astype(np.int64)])
     at = np.minimum(np.searchsorted(index.grams, grams[near]), len(index.grams) - 1)
@@ -136,7 +148,7 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray):
     for i, b in zip(item[keep].tolist(), (key[keep] & ((1 << 40) - 1)).tolist()):
         budget, size = int(index.budgets[i]), len(index.texts[i])
         low = b * max(1, budget) - (1 << 20)
-        text = int(np.searchsorted(bounds, max(0, low + size // 2), "right")) - 1
+        text = min(int(np.searchsorted(bounds, max(0, low + size // 2), "right")), len(bounds) - 1) - 1
         low, high = max(low - budget, int(bounds[text])), min(low + 3 * max(1, budget) + size, int(bounds[text + 1]) - 1)
         best = alignment(index.texts[i], data[low:high].tobytes(), budget) if low < high else None
         if best:
@@ -144,8 +156,40 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray):
             end += low
             same = (text, i, end // max(1, size))
             found[same] = min(found.get(same, (edits, end)), (edits, end))
+    items, passages = {}, {}
     for (text, i, _), (edits, end) in sorted(found.items()):
-        yield text, i, edits, max(int(bounds[text]), end - len(index.texts[i])), end
+        match = max(int(bounds[text]), end - len(index.texts[i])), end
+        if i < len(index.ids):
+            items.setdefault((text, i), []).append(match)
+            yield text, i, edits, *match
+        else:
+            passages.setdefault((text, index.whole[i]), []).append((*match, index.begins[i], edits))
+    for (text, i), parts in passages.items():
+        slack = int(index.budgets[i]) + PASSAGE // 10
+        parts = [p for p in parts if not any(a - slack <= p[0] and p[1] <= b + slack for a, b in items.get((text, i), ()))]
+        for edits, start, end in _quotes(index.texts[i], parts, data, int(bounds[text]), int(bounds[text + 1]) - 1):
+            yield text, i, edits, start, end
+
+
+def _quotes(item: bytes, parts: list[tuple[int, int, int, int]], data: np.ndarray, low: int, high: int):
+    """``edits, start, end`` of the parts of ``item`` that the text from ``low``
+    to ``high`` quotes, from the passages found there (``start, end``, where the
+    passage begins in the item, ``edits``): those that follow each other are one."""
+    runs: list[list[tuple[int, int, int, int]]] = []
+    for part in sorted(parts):
+        last = runs[-1][-1] if runs else None
+        if last and part[0] <= last[1] and abs(part[0] - part[2] - last[0] + last[2]) <= PASSAGE // 5:
+            runs[-1].append(part)
+        else:
+            runs.append([part])
+    for run in runs:
+        quoted = item[min(p[2] for p in run) : max(p[2] for p in run) + PASSAGE]
+        start, end, edits = run[0][0], max(p[1] for p in run), sum(p[3] for p in run)
+        start = max(low, start - edits)
+        best = alignment(quoted, data[start : min(high, end + edits)].tobytes(), edits)
+        if best:
+            edits, end = best[0], start + best[1]
+        yield edits, max(low, end - len(quoted)), end
 
 
 def _blocks(items: DataFrame):
@@ -165,7 +209,7 @@ def _blocks(items: DataFrame):
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits, start, end``: where ``docs (doc_id, text)``
-    hold an item of ``items (item_id, text)`` (``start`` and ``end`` count the
+    hold an item of ``items (item_id, text)`` or a part of a long one (``start`` and ``end`` count the
     text's characters; under edits ``start`` is exact to within them).
 
     Items of fewer than 12 letters, NULL ones included, are not looked for; a
@@ -197,7 +241,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` holds none of ``items``."""
+    """The rows of ``docs`` whose ``text`` holds none of ``items``, nor a part of
+    a long one."""
     place = docs.columns.index("text")
 
     def drop(docs: DataFrame, shared) -> DataFrame:
