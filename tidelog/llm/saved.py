@@ -12,3 +12,11 @@ def saved(df: DataFrame) -> DataFrame:
     later step neither repeats the work nor depends on one executor's disk."""
     session.checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`saved`, as a Parquet table: later steps read only the columns
+    that they need."""
+    folder = session.work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
