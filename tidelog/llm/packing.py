@@ -14,7 +14,9 @@ import base64
 import os
 import zlib
 from collections.abc import Callable
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,13 +31,30 @@ SPECIAL = "<|endoftext|>"
 
 
 def encoder(path: str) -> Callable[[str], bytes]:
-    """Encodes a text as little-endian unsigned 32-bit token ids."""
+    """Encodes a text as little-endian unsigned 32-bit token ids.
+
+    tiktoken is the faster of two equal encoders, but gives up on very long runs
+    of white space; such a text goes through ``tokenizers``, with the same
+    vocabulary from the JSON file beside ``path``."""
     import tiktoken
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+    @cache
+    def patient():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+    def encode(text: str) -> bytes:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            return np.array(patient().encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    return encode
 
 
 def pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE) -> DataFrame:
