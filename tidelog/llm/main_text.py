@@ -31,10 +31,12 @@ LOW, PAGES = 0.3, 8
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br img wbr".split())
 _MAIN = {"article", "main"}
+#: Never a part of the frame, whatever their class is.
+_WHOLE = {"html", "body", *_MAIN}
 _FRAME = set("nav footer aside form menu dialog button select head".split())
 #: An opening tag ends an open element of these kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -44,6 +46,8 @@ _NAMES = set(
     " contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices pager"
     " pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup social sponsor"
     " sponsored subscribe toolbar widget".split())
+#: A name with one of these says what a part has or allows, not what it is: has-sidebar, comments-open.
+_STATES = set("has with no not without is open closed allow allowed enabled disabled on off".split())
 
 
 @dataclass(eq=False)
@@ -60,38 +64,48 @@ class Element:
 
 
 def _open(tag: str, attributes: str, parent: Element) -> Element:
-    words, label, hidden = set(), tag, False
+    names, label, hidden = set(), tag, False
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         value, name = "".join(values).lower(), name.lower()
         hidden |= name == "hidden" or name == "aria-hidden" and value == "true"
         if name in ("class", "id", "role"):
-            words.update(re.findall(r"[a-z]+", value))
+            for words in map(set, map(re.compile("[a-z]+").findall, value.split())):
+                names |= words & _NAMES if not words & _STATES else set()
             label += f" {name}={re.sub(r'[0-9]+', '0', value)}"
     in_main = parent.in_main or tag in _MAIN
-    names = words & _NAMES - ({"header"} if in_main else set())
+    frame = tag in _FRAME or tag == "header" and not in_main or bool(names - ({"header"} if in_main else set()))
     parent.inside.append(label)
     return Element(tag, xxhash.xxh64_intdigest(label, parent.path), parent, label != tag,
-                   hidden or tag in _FRAME or tag == "header" and not in_main or bool(names), in_main=in_main)
+                   hidden or frame and tag not in _WHOLE, in_main=in_main)
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
-    """The page's elements, and its blocks of text with the element they are in."""
+    """The page's elements, and its blocks of text with the innermost element that
+    holds all of each: a marked word does not speak for its paragraph."""
     top = Element("", 0, None)
     elements, blocks, open_, words = [], [], [top], []
     at = 0
 
     def end_block() -> None:
+        nonlocal owner
         text = " ".join(html.unescape("".join(words)).split())
         if text:
             blocks.append((owner, text))
         words.clear()
+        owner = None
 
-    owner = top
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            if not words:
+    def add(text: str) -> None:
+        nonlocal owner
+        if text and not text.isspace():
+            if owner is None:
                 owner = open_[-1]
-            words.append(page[at : token.start()])
+            while owner not in open_:
+                owner = owner.parent
+        words.append(text)
+
+    owner = None
+    for token in _TOKEN.finditer(page):
+        add(page[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -123,9 +137,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if tag in _MAIN and not any(e.frame for e in open_[1:]):
             for outer in open_:
                 outer.holds_main = True
-    if not words:
-        owner = open_[-1]
-    words.append(page[at:])
+    add(page[at:])
     end_block()
     return elements, blocks
 
