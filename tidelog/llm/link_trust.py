@@ -4,9 +4,9 @@ Rules decide the pages that they fit.  For the others, trust and distrust
 spread from the hosts that the rules know over the graph of links between
 hosts.  Trust follows links from hosts with allowed pages (personalised
 PageRank); distrust follows them backwards from hosts with blocked pages, so
-that it reaches those who link there.  A link straight to a blocked host counts
-in full, however many others link there too; distrust from further away counts
-by the share of a host's links that lead to it.  A host is blocked if its
+that it reaches those who link there.  Distrust counts by the share of a host's
+own links that lead to it: one bad link among many does little harm, and it does
+not matter how many other hosts link there too.  A host is blocked if its
 distrust is at least ``BLOCK_FROM`` and above its trust.
 """
 
@@ -21,9 +21,9 @@ from tidelog.llm.saved import saved
 
 FOLLOW = 0.85
 BLOCK_FROM = 0.3
-#: Rounds between two looks at how much the scores still change, how many such
-#: looks there are at most, and the change at which the scores count as settled.
-ROUNDS, LOOKS, SETTLED = 5, 10, 1e-3
+#: Rounds between two looks at how much the scores still change, and the change at
+#: which they count as settled.  As a round passes on less than it got, they settle.
+ROUNDS, SETTLED = 5, 1e-3
 RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -54,10 +54,9 @@ def _spread(hosts: DataFrame, links: DataFrame) -> DataFrame:
     out = links.groupBy("source").agg(F.count("*").alias("out"))
     links = saved(links.join(out, "source"))
     known = links.select(F.explode(F.array("source", "target")).alias("host")).distinct()
-    direct = links.join(hosts, links["target"] == hosts["host"]).groupBy(F.col("source").alias("host")).agg(F.max("blocked").alias("direct"))
-    seeds = saved(hosts.join(known, "host", "full").join(direct, "host", "left").na.fill(0.0, ["allowed", "blocked", "direct"]))
+    seeds = saved(hosts.join(known, "host", "full").na.fill(0.0, ["allowed", "blocked"]))
     scores = seeds.select("host", F.col("allowed").alias("trust"), F.col("blocked").alias("distrust"))
-    for _ in range(LOOKS):
+    while True:
         before = scores
         for _ in range(ROUNDS):
             forward = links.join(scores, links["source"] == scores["host"]).select(
@@ -67,13 +66,12 @@ def _spread(hosts: DataFrame, links: DataFrame) -> DataFrame:
             got = forward.unionByName(back).groupBy("host").agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d"))
             scores = seeds.join(got, "host", "left").select(
                 "host", (F.col("allowed") + FOLLOW * F.coalesce("t", F.lit(0.0))).alias("trust"),
-                (F.col("blocked") + FOLLOW * F.greatest("direct", "d")).alias("distrust"))
+                (F.col("blocked") + FOLLOW * F.coalesce("d", F.lit(0.0))).alias("distrust"))
         scores = saved(scores)
         old = before.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
         change = scores.join(old, "host").agg(F.max(F.greatest(F.abs(F.col("trust") - F.col("t")), F.abs(F.col("distrust") - F.col("d"))))).first()[0]
         if not change or change < SETTLED:
-            break
-    return scores
+            return scores
 
 
 def _without_pages(links: DataFrame, hosts: DataFrame, rules: Sequence[str]) -> DataFrame:
