@@ -2,7 +2,8 @@
 
 Patterns propose candidates.  The hash of each value is then counted over the
 whole corpus, by distinct repositories and distinct owners: a value that many
-owners or very many repositories hold is a copied example, any other looks live.
+owners hold, or a few in very many repositories, is a copied example; any other
+looks live.
 This goes for tokens of no known form as well.
 """
 
@@ -23,10 +24,12 @@ KNOWN = {
 #: Long tokens that mix digits with letters of both cases.
 OPAQUE = r"((?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/-]*[0-9])(?=[a-z0-9_+/-]*[A-Z])(?=[A-Z0-9_+/-]*[a-z])[A-Za-z0-9_+/-]{20,}={0,2})"
 KINDS = [*KNOWN, "opaque"]
-#: A value that this many owners or this many repositories hold is an example.  A
-#: single owner may use a live one in dozens of repositories.
+#: A value that this many owners hold is an example, and so is one in so many
+#: repositories of several owners.  A single owner may use a live one everywhere.
 COMMON_OWNERS, COMMON_REPOSITORIES = 5, 100
 MASK = "[SECRET]"
+#: Matches that are placed together.
+RUN = 256
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -44,7 +47,14 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         found = F.when(F.length(row["value"]) >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(stop.alias("at"), found.alias("found"))
 
-    found = F.aggregate(rows, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda state: state["found"])
+    # A growing list is copied at each step, so matches are taken in runs: first
+    # where each run begins, then the spans of each.
+    runs = F.transform(F.sequence(F.lit(0), (F.size(matches) / RUN).cast("int")), lambda i: F.slice(rows, i * RUN + 1, RUN))
+    size = lambda run: F.aggregate(run, F.lit(0), lambda n, row: n + F.length(row["gap"]) + F.length(row["match"]))
+    begins = F.aggregate(
+        runs, F.array(F.lit(0)), lambda found, run: F.concat(found, F.array(F.element_at(found, -1) + size(run))))
+    found = F.flatten(F.zip_with(runs, F.slice(begins, 1, F.size(runs)), lambda run, at: F.aggregate(
+        run, F.struct(at.alias("at"), empty.alias("found")), add, lambda state: state["found"])))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -72,7 +82,7 @@ def judged(found: DataFrame) -> DataFrame:
     """``of_id, of_digest, live, examples``: the spans of every row that has any."""
     each = found.select("doc_id", "digest", F.explode(F.concat("known", "opaque")).alias("span")).distinct()
     each = each.withColumn("value", F.col("span.value")).join(ownership(found), "value")
-    common = (F.col("owners") >= COMMON_OWNERS) | (F.col("repositories") >= COMMON_REPOSITORIES)
+    common = (F.col("owners") >= COMMON_OWNERS) | (F.col("owners") > 1) & (F.col("repositories") >= COMMON_REPOSITORIES)
     return each.groupBy(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).agg(
         F.sort_array(F.collect_list(F.when(~common, F.col("span")))).alias("live"),
         F.sort_array(F.collect_list(F.when(common, F.col("span")))).alias("examples"))
@@ -109,20 +119,21 @@ def scan(docs: DataFrame, owner: str, repository: str) -> DataFrame:
 
 def mask(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     """``docs`` with live-looking credentials in ``text`` replaced by ``MASK``;
-    examples and all other text stay as they are."""
+    examples, all other text and all other columns stay as they are."""
     verdicts = judged(candidates(docs, owner, repository)).where(F.size("live") > 0).drop("examples")
-    docs = docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    body = F.col("row.text")
 
     def cut(state: Column, span: Column) -> Column:
         gap = F.greatest(span["start"] - state["at"], F.lit(0))
-        text = F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, gap), F.when(span["start"] >= state["at"], MASK).otherwise(""))
+        text = F.concat(state["out"], F.substring(body, state["at"] + 1, gap), F.when(span["start"] >= state["at"], MASK).otherwise(""))
         return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), text.alias("out"))
 
     masked = F.aggregate("live", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                         lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    joined = docs.join(verdicts, _same_row(), "left")
-    text = F.when(F.col("live").isNotNull(), masked).otherwise(F.col("text"))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "digest"))
+                         lambda s: F.concat(s["out"], F.substring(body, s["at"] + 1, F.length(body))))
+    text = F.when(F.col("live").isNotNull(), masked).otherwise(body)
+    return rows.join(verdicts, _same_row(), "left").select(
+        *(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_secrets(spark, sf_dir: str) -> DataFrame:
