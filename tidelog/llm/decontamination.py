@@ -7,6 +7,7 @@ q-gram lemma), all within k neighbouring diagonals.  Shared q-grams are counted
 in overlapping bands of 2k diagonals; bands that reach the bound are kept and
 checked by an alignment limited to the band.
 
+Items too short for a q-gram are looked for as they are, between word boundaries.
 Long items are also looked for as overlapping passages, each with its own edits,
 so that a document which quotes only a part of one is found.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -65,7 +67,8 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    ids: np.ndarray
+    ids: np.ndarray  # of the items in texts, then of the short ones
+    short: ahocorasick.Automaton | None  # finds the length and the numbers of short items
     texts: list[bytes]  # the items, then their passages
     whole: list[int]  # the item that each text belongs to
     begins: list[int]  # and where in it
@@ -83,6 +86,13 @@ def _index(ids: list[int], texts: list[str]) -> Index:
     for _, data, _, bounds in _normal(pa.array(texts, pa.large_string())):
         normal += [data[a : b - 1].tobytes().strip() for a, b in zip(bounds[:-1], bounds[1:])]
     long = [i for i, text in enumerate(normal) if len(text) >= Q]
+    few = [i for i, text in enumerate(normal) if 0 < len(text) < Q]
+    short = ahocorasick.Automaton() if few else None
+    for number, i in enumerate(few, len(long)):
+        word = normal[i].decode("latin-1")
+        short.add_word(word, (len(word), *short.get(word, (0,))[1:], number))
+    if few:
+        short.make_automaton()
     normal = [normal[i] for i in long]
     parts = [(i, a) for i, t in enumerate(normal) if len(t) >= PASSAGE + STEP for a in [*range(0, len(t) - PASSAGE, STEP), len(t) - PASSAGE]]
     whole, begins = [*range(len(normal)), *(i for i, _ in parts)], [0] * len(normal) + [a for _, a in parts]
@@ -98,7 +108,7 @@ def _index(ids: list[int], texts: list[str]) -> Index:
     member = np.zeros(1 << 22, bool)
     member[((values * _FACTOR) >> np.uint64(42)).astype(np.int64)] = True
     least = np.maximum(1, sizes - Q + 1 - budgets * Q)
-    return Index(np.array(ids, np.int64)[long], normal, whole, begins, budgets, least, values, np.append(first, len(every)),
+    return Index(np.array(ids, np.int64)[long + few], short, normal, whole, begins, budgets, least, values, np.append(first, len(every)),
                  item[order], place[order], member)
 
 
@@ -127,9 +137,23 @@ def alignment(item: bytes, region: bytes, budget: int) -> tuple[int, int] | None
     return (int(row[best]), best + len(item) - budget) if row[best] <= budget else None
 
 
+def _short_matches(index: Index, data: np.ndarray, bounds: np.ndarray):
+    """:func:`_matches` of the items without a q-gram: exact, and of whole words."""
+    text = data.tobytes().decode("latin-1")
+    for last, (size, *items) in index.short.iter(text):
+        start, end = last + 1 - size, last + 1
+        if (not start or text[start - 1] in " \n") and text[end] in " \n":
+            for i in items:
+                yield int(np.searchsorted(bounds, start, "right")) - 1, i, 0, start, end
+
+
 def _matches(index: Index, data: np.ndarray, bounds: np.ndarray):
     """``text, item, edits, start, end`` of items, or of parts of long ones, in
     normal texts."""
+    if index.short:
+        yield from _short_matches(index, data, bounds)
+    if not index.texts:
+        return
     grams = _grams(data)
     near = np.flatnonzero(index.member[((grams * _FACTOR) >> np.uint64(42)).astype(np.int64)])
     at = np.minimum(np.searchsorted(index.grams, grams[near]), len(index.grams) - 1)
@@ -159,7 +183,7 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray):
     items, passages = {}, {}
     for (text, i, _), (edits, end) in sorted(found.items()):
         match = max(int(bounds[text]), end - len(index.texts[i])), end
-        if i < len(index.ids):
+        if index.whole[i] == i:
             items.setdefault((text, i), []).append(match)
             yield text, i, edits, *match
         else:
@@ -212,7 +236,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     hold an item of ``items (item_id, text)`` or a part of a long one (``start`` and ``end`` count the
     text's characters; under edits ``start`` is exact to within them).
 
-    Items of fewer than 12 letters, NULL ones included, are not looked for; a
+    Items without a letter or digit, NULL ones included, are not looked for; a
     NULL text holds none.  A repeated row repeats its results.  A benchmark of
     any size takes bounded memory: its blocks are looked for one by one.
     """
