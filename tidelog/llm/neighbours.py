@@ -101,10 +101,28 @@ def _nearest(tile: pd.DataFrame, count: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
+def _compared(rows: DataFrame, key: list[str], count: int) -> DataFrame:
+    """``query_id, vec_id, score`` of the nearest in each tile, every pair once."""
+    near = rows.groupBy(*key).applyInPandas(lambda tile: _nearest(tile, count), "query_id long, vec_id long, score double")
+    return near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+
+def _with_all(short: DataFrame, missing: int, vectors: DataFrame, count: int) -> DataFrame:
+    """The nearest of all vectors to those whose buckets held fewer than ``count``."""
+    rows, columns = vectors.count() // TILE + 1, missing // TILE + 1
+    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    size = F.length("vector").alias("size")
+    points = vectors.select("vec_id", "vector", size, part(rows).alias("row"), every(columns).alias("column"), F.lit(False).alias("asks"))
+    queries = short.select("vec_id", "vector", size, every(rows).alias("row"), part(columns).alias("column"), F.lit(True).alias("asks"))
+    return _compared(points.unionByName(queries), ["size", "row", "column"], count)
+
+
 def nearest_neighbours(vectors: DataFrame, every: int = 50, count: int = 5, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row of ``vectors (vec_id,
     embedding)`` whose id is divisible by ``every``, the ``count`` others found
-    with the largest cosine, ties to the smaller id.
+    with the largest cosine, ties to the smaller id.  A query whose buckets hold
+    fewer than ``count`` others is compared with all vectors.
 
     Vectors that are NULL, empty, zero, or hold a NULL or non-finite number
     take no part, nor do rows without an id; vectors are compared with those of
@@ -122,10 +140,14 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, count: int = 5, tabl
     spread = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
     points = homes.join(sizes, ["table", "bucket"]).select("table", "bucket", row.alias("row"), spread("columns").alias("column"), "vec_id", "vector", F.lit(False).alias("asks"))
     queries = asked.join(sizes, ["table", "bucket"]).select("table", "bucket", spread("rows").alias("row"), column.alias("column"), "vec_id", "vector", F.lit(True).alias("asks"))
-    found = points.unionByName(queries).groupBy(*key).applyInPandas(
-        lambda tile: _nearest(tile, count), "query_id long, vec_id long, score double")
+    found = saved(_compared(points.unionByName(queries), key, count))
+    enough = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("n")).where(F.col("n") >= count)
+    short = saved(hashed.where("probes IS NOT NULL").join(enough, "vec_id", "left_anti").select("vec_id", "vector"))
+    missing = short.count()
+    if missing:
+        more = _with_all(short, missing, hashed.select("vec_id", "vector"), count)
+        found = found.join(short.withColumnRenamed("vec_id", "query_id"), "query_id", "left_anti").unionByName(more)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
