@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidelog.llm import (
     decontamination,
@@ -90,6 +91,15 @@ def test_rank_files_give_the_ids_of_the_tokenizer(docs):
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_of_white_space_are_packed():
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    encode, same = packing.encoder(path), Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    for text in ("\n" * 1_000_000 + "a", " " * 2_000_000 + "b"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == same.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_places_every_piece():
     rng = random.Random(5)
     counts = {length: rng.randint(1, 50) for length in rng.sample(range(1, 65), 30)}
@@ -119,6 +129,16 @@ def test_leaks_are_found_under_edits(spark, docs):
     assert decontamination.without_items(docs, items.limit(0)).count() == docs.count()
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "ox"), (3, "?!"), (4, "OX"), (5, prose(5, 30))], "item_id long, text string")
+    texts = {1: "So: what is 2 + 2? Ox", 2: "boxes", 3: "ox", 4: "an ox.", 5: None, 6: prose(5, 30), 7: "what is 2 ", 8: "2 what"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["start"], r["end"]) for r in decontamination.find_items(docs, items).collect()}
+    assert {f for f in found if f[0] != 6} == {(1, 1, 4, 17), (1, 2, 19, 21), (1, 4, 19, 21), (3, 2, 0, 2), (3, 4, 0, 2), (4, 2, 3, 5), (4, 4, 3, 5)}
+    assert {f[1] for f in found if f[0] == 6} == {5}
+    assert {r["doc_id"] for r in decontamination.without_items(docs, items).collect()} == {2, 5, 7, 8}
+
+
 def test_quoted_parts_of_long_items_are_leaks(spark):
     item = prose(23, 120)
     half = item[: len(item) // 2].rsplit(" ", 1)[0]
@@ -155,11 +175,21 @@ def test_opaque_tokens_that_few_owners_share_are_live(spark):
 
 
 def test_values_in_very_many_repositories_are_examples(spark):
+    # Invented credentials: one in many repositories of two owners, one in few, and one that a single owner repeats.
+    rows = [(k, "x 0123456789abcdef0" if k < 100 else "x feedfacefeedface1", f"s{k % 2}") for k in range(150)]
+    rows += [(k, "x 0feedfacefeedface", "alone") for k in range(150, 300)]
+    docs = spark.createDataFrame([(*r, "clash", "clash", "clash", "clash") for r in rows],
+                                 "doc_id long, text string, source string, digest string, live string, of_id string, row string")
+    found = secrets.mask(docs, "source", "doc_id")
+    assert found.columns == docs.columns and found.where("digest = 'clash' AND live = 'clash' AND of_id = 'clash' AND row = 'clash'").count() == 300
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {k: text if k < 100 else "x [SECRET]" for k, text, _ in rows}
+
+
+def test_spans_of_texts_with_very_many_matches(spark):
     # Invented credentials.
-    rows = [(k, "x 0123456789abcdef0" if k < 100 else "x feedfacefeedface1", "one") for k in range(150)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    masked = {r["doc_id"]: r["text"] for r in secrets.mask(docs, "source", "doc_id").collect()}
-    assert masked == {k: text if k < 100 else "x [SECRET]" for k, text, _ in rows}
+    text = " ".join(f"é {k:016x}" for k in range(3000))
+    row = secrets.scan(spark.createDataFrame([(1, text)], "doc_id long, text string").withColumn("source", F.lit("s")), "source", "doc_id").first()
+    assert row["spans"].split(",") == [f"hex:{k * 19 + 2}:{k * 19 + 18}" for k in range(3000)]
 
 
 def test_language_and_toxicity_learn(spark, docs):
@@ -219,6 +249,13 @@ def test_neighbours_recall(spark):
     assert set(found) == set(range(0, 3000, 50)) and hits >= 0.9 * 5 * 60
 
 
+def test_every_vector_is_found_where_there_are_few(spark):
+    vectors = np.random.default_rng(5).normal(size=(5, 64))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)] + [(9, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_neighbours(frame, every=1).collect()}
+    assert found == {(a, b) for a in range(5) for b in range(5) if a != b}
+
+
 def test_neighbours_recall_in_small_tables(spark):
     vectors = np.random.default_rng(4).normal(size=(500, 64))
     frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
@@ -251,13 +288,32 @@ def test_frame_goes_however_many_pages_the_host_has(spark):
     assert {r["page_id"]: r["text"] for r in main_text.extract(pages).collect()} == {k: f"text {k}" for k in range(500)}
 
 
-def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
+def test_article_text_stays_whatever_its_markup_says():
+    keep = [
+        '<div style="overflow:hidden"><p>Text.</p></div>', '<p data-hidden="false">Text.</p>', '<body class="has-sidebar"><p>Text.</p></body>',
+        '<div class="content with-sidebar"><p>Text.</p></div>', '<article class="post comments-open"><p>Text.</p></article>',
+        '<body class="menu"><p>Text.</p></body>', '<p><span class="notice">Te</span>xt.</p>', '<p><b class="ad">T</b>ext<i class="ad">.</i></p>']
+    drop = ['<p hidden>No.</p>', '<div class="site-footer x"><p>No.</p></div>', '<p><span class="notice">No.</span></p>', '<div aria-hidden="true">No.</div>',
+            '<div id="comments"><article>No.</article></div>', '<nav class="has-items">No.</nav>']
+    assert [main_text.main_text(page, set()) for page in keep] == ["Text."] * len(keep)
+    assert [main_text.main_text(f"<p>Text.</p>{page}", set()) for page in drop] == ["Text."] * len(drop)
+
+
+def test_distrust_weighs_a_hosts_own_links(spark):
     link = '<a href="http://{}/">l</a>'.format
     rows = [(0, "http://bad.net/", "")] + [(k, f"http://h{k}.com/", link("bad.net") + link("good.com") * (k % 2)) for k in range(1, 41)]
     rows += [(50, "http://far.com/", link("h2.com")), (51, "http://good.com/", link("else.com"))]
+    rows += [(52, "http://large.com/", link("bad.net") + "".join(link(f"x{k}.com") for k in range(500)))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    verdicts = {r["page_id"]: r["verdict"] for r in link_trust.judge(pages).collect()}
-    assert {k for k, v in verdicts.items() if v == "allow"} == {51}
+    found = {r["host"]: r for r in link_trust.judge(pages).collect()}
+    assert {host for host, r in found.items() if r["verdict"] == "allow"} == {"good.com", "large.com"}
+    # The same scores by a plain version.
+    links = {r[1][7:-1]: {h.split("/")[0] for h in r[2].split("http://")[1:]} for r in rows}
+    hosts = set(links).union(*links.values())
+    distrust = dict.fromkeys(hosts, 0.0)
+    for _ in range(100):
+        distrust = {h: (h == "bad.net") + 0.85 * sum(distrust[t] for t in links.get(h, ())) / max(1, len(links.get(h, ()))) for h in hosts}
+    assert all(abs(r["distrust"] - distrust[h]) < 0.01 for h, r in found.items())
 
 
 def test_rules_judge_linked_hosts_without_pages(spark):
