@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 import sys
 from pathlib import Path
@@ -39,3 +41,14 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return data_dir() + "/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def plan_of():
+    """The physical plan of a DataFrame as text."""
+    def text(df) -> str:
+        with contextlib.redirect_stdout(io.StringIO()) as out:
+            df.explain("formatted")
+        return out.getvalue()
+
+    return text

@@ -1,14 +1,18 @@
 """Late files, deletes before a table's start, and files as exports write them.
 Events and records are made up for the test."""
 
+import contextlib
+import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.test_current import SCHEMA, ev
 from tidelog import session
 from tidelog.operators import snapshot as snap
 from tidelog.plans import daily, ingest
 from tidelog.plans.current import CurrentTable
-from tidelog.sources import catalog, eventlog
+from tidelog.sources import catalog, eventlog, journal
 
 
 def _rows(df):
@@ -61,3 +65,48 @@ def test_files_without_records(spark, tmp_path):
     Path(tmp_path, "stage", "T", "20240101-000000000.csv").write_text("Op,ID\n")
     done = ingest.ingest_staging_root(spark, f"{tmp_path}/stage", session.work_dir(spark, "empty-lake"), uri_root="s3a://b")["ingested"]
     assert [r["records"] for r in done.collect()] == [0]
+
+
+def test_an_advance_moves_only_the_changes(spark, plan_of):
+    log_path, store = session.work_dir(spark, "bucket-lake") + "/T", session.work_dir(spark, "bucket-store")
+    first = [ev("I", k, "1", "20240101-000000000", n) for n, k in enumerate(["a", "b", None, "", "null", "c'\"`"])]
+    eventlog.append_log(spark.createDataFrame(first, SCHEMA), log_path)
+    assert daily.snapshot_table(spark, log_path, store, ["ID"], "2024-01-01").rows == 6
+    later = [ev("U", None, "2", "20240102-000000000"), ev("D", "a", None, "20240102-000000000", 1), ev("I", "d", "2", "20240102-000000000", 2)]
+    eventlog.append_log(spark.createDataFrame(later, SCHEMA), log_path)
+    log, base = eventlog.read_log(spark, log_path), eventlog.read_base(spark, store, "2024-01-01")
+    moved = snap.advance(base, log, ["ID"], "2024-01-02", "2024-01-02", eventlog.store_buckets(spark, store))
+    text = plan_of(moved)
+    # The tree is printed from the top down: nothing is exchanged between the join and the base below it.
+    join = text.index("LeftAnti") if "LeftAnti" in text else text.index("ShuffledHashJoin")
+    scan = text.index("Scan parquet", join)
+    assert "Exchange" not in text[join:scan] and "Bucketed: true" in text
+    for day in ("2024-01-02", "2024-01-03", "2024-01-03"):
+        run = daily.snapshot_table(spark, log_path, store, ["ID"], day)
+        assert (run.method, run.rows) == ("advanced", 6)
+        got = eventlog.read_snapshot(spark, store, day)
+        want = snap.rebuild(log, ["ID"], day)
+        assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert "cdc_key" not in eventlog.read_snapshots(spark, store).columns
+
+
+def test_the_journal_tells_late_days_and_columns(spark):
+    log_path = session.work_dir(spark, "journal") + "/T"
+    eventlog.append_log(spark.createDataFrame([ev("I", "a", "1", "20240105-000000000")], SCHEMA), log_path)
+    read_at = session.storage_time(spark, log_path) + 5000
+    assert journal.first_day_since(spark, log_path, read_at) == (True, None)
+    more = spark.createDataFrame([ev("I", "b", "1", "20240103-000000000"), ev("I", "b", "1", "20240107-000000000")], SCHEMA)
+    assert eventlog.append_log(more.withColumn("NEW ~ one", F.lit("x")), log_path) == 2
+    assert journal.first_day_since(spark, log_path, read_at - 10_000) == (True, dt.date(2024, 1, 3))
+    assert eventlog.append_log(more.limit(0), log_path) == 0
+    assert "NEW ~ one" in eventlog.read_log(spark, log_path).columns
+    assert sorted(str(r["NEW ~ one"]) for r in eventlog.read_log(spark, log_path).collect()) == ["None", "x", "x"]
+
+    def cut_off():
+        raise RuntimeError("made up for the test")
+
+    with contextlib.suppress(RuntimeError):
+        journal.recorded(spark, log_path, [], cut_off)
+    # An append that never finished may have stored anything, so the files are listed.
+    assert journal.first_day_since(spark, log_path, read_at)[0] is False
+    assert eventlog.first_day_written_since(spark, log_path, read_at - 10_000) == dt.date(2024, 1, 3)

@@ -31,6 +31,8 @@ from tidelog.functions import names
 LIVE_OPS = ("L", "S", "I", "U")
 DELETE_OP = "D"
 SNAPSHOT_DATE = "cdc_snapshot_date"
+#: The key of a stored snapshot row as one text, by which snapshots are dealt into buckets.
+KEY = "cdc_key"
 
 
 def as_date(d) -> dt.date:
@@ -64,6 +66,11 @@ def winners(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def key_text(keys: list[str]) -> Column:
+    """One text for each key value, never NULL: a JSON list tells NULL from texts."""
+    return F.to_json(F.array(*[F.col(k) for k in keys]))
+
+
 def latest_seq_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Greatest sequence key per key value (partial aggregation per task)."""
     return df.groupBy(*keys).agg(F.max("cdc_file_seq").alias("last_seq"))
@@ -119,14 +126,28 @@ def combine(base: DataFrame, log: DataFrame, replay_from, as_of) -> DataFrame:
     return kept.unionByName(changes, allowMissingColumns=True)
 
 
-def advance(base: DataFrame, log: DataFrame, keys: list[str] | None, replay_from, as_of) -> DataFrame:
+def advance(base: DataFrame, log: DataFrame, keys: list[str] | None, replay_from, as_of,
+            buckets: int | None = None) -> DataFrame:
     """Snapshot on ``as_of`` from the snapshot ``base`` of an earlier day.
 
     Replaying every log day from ``replay_from`` (at most the day after the
     base) makes the result equal a rebuild even when files stamped before
     the base landed after it: any later delete is replayed too, and the
-    trimmed base keeps keyless tables from counting the overlap twice.  Base
-    rows and changes go through one reduction, whatever their number; each
-    task forwards one row per key.
+    trimmed base keeps keyless tables from counting the overlap twice.
+
+    Replayed events are younger than the base rows that are left, so a key with
+    any takes its latest one and the others keep their base row.  Where ``base``
+    is stored in ``buckets`` by its ``cdc_key``, only the changes are dealt out to
+    them; the base stays in place, and the result keeps the column.
     """
-    return reduce(combine(base, log, replay_from, as_of), keys, as_of)
+    if not keys:
+        return reduce(combine(base, log, replay_from, as_of), None, as_of)
+    kept, changes = base_and_changes(base, log, replay_from, as_of)
+    latest = winners(changes, keys).withColumn(KEY, key_text(keys))
+    if buckets:
+        latest = latest.repartition(buckets, KEY)
+    else:
+        kept = kept.withColumn(KEY, key_text(keys))
+    unchanged = kept.join(latest.select(KEY).hint("shuffle_hash"), KEY, "left_anti")
+    rows = stamp_snapshot(live_rows(unchanged.unionByName(latest, allowMissingColumns=True)), as_of)
+    return rows if buckets else rows.drop(KEY)

@@ -27,6 +27,7 @@ class SnapshotRun:
     as_of: dt.date
     method: str  # "advanced" or "rebuilt"
     path: str
+    rows: int
 
 
 def build_snapshot(spark: SparkSession, log: DataFrame, store: str, keys: list[str] | None,
@@ -38,7 +39,7 @@ def build_snapshot(spark: SparkSession, log: DataFrame, store: str, keys: list[s
     read the log is not used."""
     t = snap.as_date(as_of)
     base_date = t - dt.timedelta(days=1)
-    base = eventlog.read_snapshot(spark, store, base_date)
+    base = eventlog.read_base(spark, store, base_date)
     if base is not None:
         base = base.where(F.col("Op") == "S")
         if eventlog.has_rows(base):
@@ -49,7 +50,8 @@ def build_snapshot(spark: SparkSession, log: DataFrame, store: str, keys: list[s
                     return snap.rebuild(log, keys, t), "rebuilt"
                 # Two seconds cover storage that keeps whole seconds only.
                 r = min(r, eventlog.first_day_written_since(spark, log_path, read_at - 2000) or r)
-            return snap.advance(base, log, keys, r, t), "advanced"
+            buckets = eventlog.store_buckets(spark, store) if snap.KEY in base.columns else None
+            return snap.advance(base, log, keys, r, t, buckets), "advanced"
     return snap.rebuild(log, keys, t), "rebuilt"
 
 
@@ -58,16 +60,21 @@ def snapshot_table(spark: SparkSession, log_path: str, store: str, keys: list[st
                    log: DataFrame | None = None, read_at: int | None = None) -> SnapshotRun:
     """Write the snapshot of ``as_of`` for the log at ``log_path`` into
     ``store``; ``replay_from`` lowers the replay start when files stamped
-    before the base landed after it.  ``log`` may pass the log already read
-    (its merged schema is then not read again), and ``read_at`` the storage
-    time just before that."""
+    before the base landed after it.  ``log`` may pass the log already read,
+    and ``read_at`` the storage time just before that.
+
+    A keyed snapshot is stored in key buckets, so that the next one moves only
+    the changes; with ``files`` it is stored as so many sorted key ranges."""
     if log is None or read_at is None:
         read_at = session.storage_time(spark, store)
         log = eventlog.read_log(spark, log_path)
     df, method = build_snapshot(spark, log, store, keys, as_of, replay_from, log_path)
-    eventlog.write_snapshot(df, store, as_of, keys, files=files)
+    if keys and not files:
+        rows = eventlog.write_buckets(df, store, as_of, keys)
+    else:
+        rows = eventlog.write_snapshot(df, store, as_of, keys, files=files)
     eventlog.mark_log_read(spark, store, as_of, read_at)
-    return SnapshotRun(log_path, snap.as_date(as_of), method, eventlog.snapshot_partition(store, as_of))
+    return SnapshotRun(log_path, snap.as_date(as_of), method, eventlog.snapshot_partition(store, as_of), rows)
 
 
 def backfill(spark: SparkSession, log_path: str, store: str, keys: list[str] | None,
@@ -120,8 +127,7 @@ def snapshot_lake(spark: SparkSession, lake_root: str, snapshot_root: str, catal
             results[tpath] = (tpath, keys, bool(keys), None, "failed: unknown key column")
             return
         run = snapshot_table(spark, log_path, store, keys or None, as_of, log=log, read_at=read_at)
-        n = spark.read.parquet(run.path).count()
-        results[tpath] = (tpath, keys, bool(keys), n, "keyed" if keys else "keyless")
+        results[tpath] = (tpath, keys, bool(keys), run.rows, "keyed" if keys else "keyless")
 
     by_path = {r["table_path"]: r["key_columns"] for r in resolved}
     for_each_table(sorted(by_path), one_table, parallelism)

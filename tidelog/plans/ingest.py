@@ -176,10 +176,16 @@ def ingest_lake(spark: SparkSession, st: Staging, lake_root: str,
 
 def ingest_staging_root(spark: SparkSession, staging_root: str, lake_root: str,
                         uri_root: str | None = None, ledger_path: str | None = None,
-                        parallelism: int = 4) -> dict:
+                        parallelism: int = 4, group_files: int = staging.GROUP_FILES) -> dict:
     """Ingest every accepted file found under ``staging_root`` into the logs
     under ``lake_root`` (see :func:`ingest_lake`).  Files that the ledger holds
-    are not opened again."""
+    are not opened again; the others are read in groups, each recorded before the
+    next, so that neither the driver nor a rerun depends on how many there are."""
     ledger_path = ledger_path or f"{lake_root.rstrip('/')}/_ingest_ledger"
-    st = staging.from_directory(spark, staging_root, uri_root, read_ledger(spark, ledger_path))
-    return ingest_lake(spark, st, lake_root, ledger_path=ledger_path, parallelism=parallelism)
+    ingested = None
+    while True:
+        st = staging.from_directory(spark, staging_root, uri_root, read_ledger(spark, ledger_path), group_files)
+        result = ingest_lake(spark, st, lake_root, ledger_path=ledger_path, parallelism=parallelism)
+        ingested = result["ingested"] if ingested is None else ingested.unionByName(result["ingested"])
+        if not st.more:
+            return {**result, "ingested": ingested}

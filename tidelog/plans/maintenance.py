@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidelog import session
 from tidelog.operators.lineage import PARTITIONS
-from tidelog.sources import eventlog
+from tidelog.sources import eventlog, journal
 
 
 def duplicated_days(spark: SparkSession, path: str) -> list[tuple[int, int, int]]:
@@ -45,13 +47,13 @@ def dedupe_log(spark: SparkSession, path: str, work_root: str | None = None) ->
     work = base + "/days"
     cleaned = eventlog.read_log(spark, path).where(cond).dropDuplicates(["cdc_filename", "cdc_file_seq"])
     cleaned.write.partitionBy(*PARTITIONS).mode("overwrite").parquet(work)
-    staged = eventlog.read_log(spark, work)
-    (
-        staged.write.partitionBy(*PARTITIONS)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(path)
-    )
+    staged = eventlog.in_log_order(spark.read.schema(cleaned.schema).parquet(work))
+
+    def swap() -> list[dt.date]:
+        staged.write.partitionBy(*PARTITIONS).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+        return [dt.date(*day) for day in days]
+
+    journal.recorded(spark, path, [(f.name, f.dataType.simpleString()) for f in staged.schema], swap)
     if own:
         # The cleaned copy was made by this run; the log now holds it.
         session.remove_run_folder(spark, base)

@@ -17,7 +17,8 @@ def table_freshness(spark: SparkSession, root: str) -> DataFrame:
     stamp, and the staged files (and their records) not in the log yet.
 
     Tables known only to staging have no logged stamp; tables with no
-    pending work have zero pending files."""
+    pending work have zero pending files.  A file without records has nothing
+    to ingest and is never pending."""
     logged = None
     for name, tpath in ds.LOG_TABLES.items():
         part = ds.table(spark, root, name).groupBy("cdc_filename").agg(
@@ -28,8 +29,8 @@ def table_freshness(spark: SparkSession, root: str) -> DataFrame:
     files = staging.accepted(ds.table(spark, root, "staged_files")).select("file_path", "table_path", "stamp")
     counts = ds.table(spark, root, "staged_records").groupBy("file_path").agg(F.count("*").alias("n"))
     pending = files.join(logged.select(F.col("cdc_filename").alias("file_path")), "file_path", "left_anti")
-    pending = pending.join(counts, "file_path", "left").groupBy("table_path").agg(
-        F.count("*").alias("pending_files"), F.sum(F.coalesce("n", F.lit(0))).alias("pending_records"))
+    pending = pending.join(counts, "file_path").groupBy("table_path").agg(
+        F.count("*").alias("pending_files"), F.sum("n").alias("pending_records"))
     staged = files.groupBy("table_path").agg(F.max("stamp").alias("last_staged_stamp"))
     out = last_logged.join(staged, "table_path", "full").join(pending, "table_path", "left")
     return out.select(

@@ -21,7 +21,7 @@ WITH logged AS (
 ), pending AS (
   SELECT a.table_path, count(DISTINCT a.file_path) AS pending_files,
          count(r.file_path) AS pending_records
-  FROM accepted a LEFT JOIN staged_records r USING (file_path)
+  FROM accepted a JOIN staged_records r USING (file_path)
   WHERE a.file_path NOT IN (SELECT cdc_filename FROM logged)
   GROUP BY 1
 )

@@ -59,13 +59,14 @@ def snapshot_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Advance the 2024-03-29 ACCOUNT snapshot to 2024-03-31 by replaying
-    log days from 2024-03-29; equals a rebuild."""
+    """Advance the 2024-03-29 ACCOUNT snapshot, stored in key buckets, to
+    2024-03-31 by replaying log days from 2024-03-29; equals a rebuild."""
     base_day, as_of, replay = dt.date(2024, 3, 29), MARCH_31, dt.date(2024, 3, 29)
-    store = _account_store(spark, root, [base_day])
-    base = eventlog.read_snapshot(spark, store, base_day)
-    df = snap.advance(base, _account(spark, root), ds.ACCOUNT_KEY, replay, as_of)
-    eventlog.write_snapshot(df, store, as_of, ds.ACCOUNT_KEY)
+    store, log = session.work_dir(spark, "snapshots") + "/" + ds.ACCOUNT, _account(spark, root)
+    eventlog.write_buckets(snap.rebuild(log, ds.ACCOUNT_KEY, base_day), store, base_day, ds.ACCOUNT_KEY)
+    base = eventlog.read_base(spark, store, base_day)
+    df = snap.advance(base, log, ds.ACCOUNT_KEY, replay, as_of, eventlog.store_buckets(spark, store))
+    eventlog.write_buckets(df, store, as_of, ds.ACCOUNT_KEY)
     return eventlog.read_snapshot(spark, store, as_of)
 
 

@@ -9,6 +9,7 @@ machine) is a private temporary folder set as the checkpoint folder.
 from __future__ import annotations
 
 import tempfile
+import urllib.parse
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,6 +71,15 @@ def storage_time(spark: SparkSession, folder: str) -> int:
     return int(now)
 
 
+def quoted(name: str) -> str:
+    """A name as a part of a folder name."""
+    return urllib.parse.quote(name, safe="")
+
+
+def unquoted(part: str) -> str:
+    return urllib.parse.unquote(part)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)

@@ -12,13 +12,17 @@ replaced, never appended, when that date is written again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog import session
+from tidelog.functions import names
 from tidelog.operators.lineage import LINEAGE, PARTITIONS
-from tidelog.operators.snapshot import SNAPSHOT_DATE, as_date
+from tidelog.operators.snapshot import KEY, SNAPSHOT_DATE, as_date, key_text
+from tidelog.sources import journal
 
 LINEAGE_SCHEMA = T.StructType(
     [T.StructField("Op", T.StringType())]
@@ -29,7 +33,7 @@ LINEAGE_SCHEMA = T.StructType(
 
 def log_columns(df: DataFrame) -> list[str]:
     """``Op``, the source columns, then the six lineage columns."""
-    src = [c for c in df.columns if c not in ("Op", *LINEAGE, SNAPSHOT_DATE)]
+    src = [c for c in df.columns if c not in ("Op", *LINEAGE, SNAPSHOT_DATE, KEY)]
     return ["Op", *src, *LINEAGE]
 
 
@@ -40,9 +44,16 @@ def in_log_order(df: DataFrame) -> DataFrame:
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A table's whole log with its day partitions as integer columns,
     schemas of different appends merged by name.  A table without committed
-    data yields an empty DataFrame instead of an error."""
+    data yields an empty DataFrame instead of an error.
+
+    The columns come from the log's journal; only a log without one has its
+    files opened to merge their schemas."""
     if not session.path_exists(spark, path):
         return spark.createDataFrame([], LINEAGE_SCHEMA)
+    columns = journal.column_types(spark, path)
+    if columns:
+        schema = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+        return in_log_order(spark.read.schema(schema).parquet(path))
     try:
         df = spark.read.option("mergeSchema", True).parquet(path)
     except Exception as exc:  # no data files at all
@@ -54,9 +65,19 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return in_log_order(df)
 
 
-def append_log(df: DataFrame, path: str) -> None:
-    """Append events to a table's log, one folder per change day."""
-    in_log_order(df).write.partitionBy(*PARTITIONS).mode("append").parquet(path)
+def append_log(df: DataFrame, path: str) -> int:
+    """Append events to a table's log, one folder per change day, and note in its
+    journal which days they touched.  Returns the number of events."""
+    rows, seen = in_log_order(df), Observation()
+    day = names.change_day()
+
+    def append() -> list:
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.min(day).alias("first"), F.max(day).alias("last")).write.partitionBy(
+            *PARTITIONS).mode("append").parquet(path)
+        return [seen.get[k] for k in ("first", "last") if seen.get[k]]
+
+    journal.recorded(df.sparkSession, path, [(f.name, f.dataType.simpleString()) for f in rows.schema], append)
+    return seen.get["rows"]
 
 
 def new_events(spark: SparkSession, df: DataFrame, path: str,
@@ -85,15 +106,15 @@ def snapshot_partition(store: str, as_of) -> str:
 
 
 def write_snapshot(df: DataFrame, store: str, as_of, keys: list[str] | None = None,
-                   files: int | None = None) -> None:
-    """Write one dated snapshot partition, replacing what the date held.
+                   files: int | None = None) -> int:
+    """Write one dated snapshot partition, replacing what the date held, and
+    return its number of rows.
 
     Keyed snapshots are range-partitioned and sorted by key (string order),
     so each file covers a disjoint key range in order; ``files=1`` writes a
     single file.  An empty result leaves the date empty.
     """
-    out = df.drop(SNAPSHOT_DATE)
-    out = out.select(*log_columns(out))
+    out = df.select(*log_columns(df))
     if keys:
         if files:
             out = out.repartitionByRange(files, *keys)
@@ -102,16 +123,73 @@ def write_snapshot(df: DataFrame, store: str, as_of, keys: list[str] | None = No
         out = out.sortWithinPartitions(*keys)
     elif files:
         out = out.coalesce(files)
-    out.write.mode("overwrite").parquet(snapshot_partition(store, as_of))
+    seen = Observation()
+    out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(snapshot_partition(store, as_of))
+    return seen.get["rows"]
+
+
+def _bucket_counts(spark: SparkSession, store: str) -> list[int]:
+    return [int(n) for n in session.child_dirs(spark, f"{store.rstrip('/')}/_key_buckets")]
+
+
+def _relation(spark: SparkSession, path: str, schema: str, buckets: int) -> DataFrame:
+    """The files of ``path`` as a table that Spark knows to be bucketed by key.
+
+    Only tables carry bucket numbers, so one is declared over the folder and
+    dropped again; the files stay where they are."""
+    table = f"snapshot_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet CLUSTERED BY ({KEY}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def write_buckets(df: DataFrame, store: str, as_of, keys: list[str]) -> int:
+    """Like :func:`write_snapshot`, in as many key buckets as the whole ``store``
+    has, each file sorted by key.  The next snapshot can then be advanced from
+    this one without moving its rows.
+
+    Rows that come with their ``cdc_key`` are taken to be dealt out by it already.
+    """
+    spark = df.sparkSession
+    buckets = store_buckets(spark, store)
+    if KEY not in df.columns:
+        df = df.withColumn(KEY, key_text(keys)).repartition(buckets, KEY)
+    table, seen = f"snapshot_{uuid.uuid4().hex}", Observation()
+    df.select(*log_columns(df), KEY).observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet").bucketBy(
+        buckets, KEY).sortBy(*keys).mode("overwrite").option("path", snapshot_partition(store, as_of)).saveAsTable(table)
+    spark.sql(f"DROP TABLE {table}")
+    return seen.get["rows"]
+
+
+def store_buckets(spark: SparkSession, store: str) -> int:
+    """The number of key buckets of a store: that of its first bucketed snapshot,
+    then the session's number of shuffle partitions."""
+    found = _bucket_counts(spark, store)
+    if not found:
+        found = [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+        session.make_folder(spark, f"{store.rstrip('/')}/_key_buckets/{found[0]}")
+    return min(found)
 
 
 def read_snapshot(spark: SparkSession, store: str, as_of) -> DataFrame | None:
     """The snapshot of one date, or None when that date has no committed
     write (a missing ``_SUCCESS`` marker means a partial write)."""
+    df = read_base(spark, store, as_of)
+    return df.select(*log_columns(df), SNAPSHOT_DATE) if df is not None else None
+
+
+def read_base(spark: SparkSession, store: str, as_of) -> DataFrame | None:
+    """:func:`read_snapshot` to advance from: a snapshot in buckets has its
+    ``cdc_key``, and joins by it leave its rows where they are."""
     path = snapshot_partition(store, as_of)
     if not session.is_committed(spark, path):
         return None
     df = spark.read.parquet(path)
+    if KEY in df.columns:
+        schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema)
+        df = _relation(spark, path, schema, store_buckets(spark, store))
     return df.withColumn(SNAPSHOT_DATE, F.lit(as_date(as_of)).cast("date"))
 
 
@@ -143,8 +221,12 @@ def log_read_at(spark: SparkSession, store: str, as_of) -> int | None:
 
 
 def first_day_written_since(spark: SparkSession, log_path: str, since: int):
-    """The earliest change day with a log file written at ``since`` (storage
-    time, milliseconds) or later; None without any.  Only the listing is read."""
+    """The earliest change day with events appended at ``since`` (storage time,
+    milliseconds) or later; None without any.  The log's journal knows; the files
+    are listed only where it has a gap."""
+    complete, first = journal.first_day_since(spark, log_path, since)
+    if complete:
+        return first
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
         .load(log_path).where(F.col("modificationTime") >= F.timestamp_millis(F.lit(since))).select("path")

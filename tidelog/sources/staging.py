@@ -30,12 +30,17 @@ from tidelog import session
 from tidelog.functions import csv, names
 
 ACCEPTED_KINDS = ("load", "change")
+#: Files read at once from a directory: their names pass through the driver.
+GROUP_FILES = 10_000
+LISTED = ("file_path", "size_bytes", "landed_at", "_source")
 
 
 @dataclass(frozen=True)
 class Staging:
     objects: DataFrame
     records: DataFrame
+    #: Whether there are files that a limit left for the next time.
+    more: bool = False
 
 
 def from_tables(objects: DataFrame, records: DataFrame) -> Staging:
@@ -47,43 +52,56 @@ def from_tables(objects: DataFrame, records: DataFrame) -> Staging:
 
 
 def from_directory(spark: SparkSession, root: str, uri_root: str | None = None,
-                   done: DataFrame | None = None) -> Staging:
+                   done: DataFrame | None = None, limit: int = GROUP_FILES) -> Staging:
     """Staging read from CSV files under ``root`` (any depth), without the files
     whose ``file_path`` is in ``done``: those are listed, but never opened.
 
-    Files are read as lines, so a large file is split over many tasks like
-    any text file; :func:`records_from_lines` puts records back together.  The
-    records are kept in the session's checkpoint folder, so that headers and
-    records come from one reading of the files.
+    At most ``limit`` files are read, those that landed first; ``more`` tells
+    whether others are left, so that a backlog of any size is worked off in groups.
     ``uri_root``, when given, replaces ``root`` at the start of each path so
     that lineage records the canonical URI of a mirrored or mounted bucket.
 
     Hidden objects (``_SUCCESS``, ``_temporary/...``) are not listed by
     Spark's file index and so never appear here.
     """
-    def canonical(path: Column) -> Column:
-        return path if uri_root is None else rebase(path, root, uri_root)
-
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select(
-        canonical(F.col("path")).alias("file_path"), F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"), F.col("_metadata.file_path").alias("_source"))
-    files = spark.read.format("text").option("recursiveFileLookup", True).option("lineSep", "\n").load(root)
+    listing = listed(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root, uri_root)
     if done is not None:
         listing = listing.join(done.select("file_path"), "file_path", "left_anti")
-        # Names only, as in Spark's own file index; the filter prunes that index.
-        new = [r["_source"] for r in listing.select("_source").collect()]
-        files = files.where(F.col("_metadata.file_path").isin(new))
-    lines = files.select(
+    listing = classify(listing).withColumn("_read", F.col("kind").isin(*ACCEPTED_KINDS))
+    group = [r["_source"] for r in listing.where("_read").orderBy("landed_at", "file_path").limit(limit + 1).select("_source").collect()]
+    more, group = len(group) > limit, group[:limit]
+    listing = listing.where(~F.col("_read") | F.col("_source").isin(group)) if more else listing
+    return from_files(spark, root, listing.select(*LISTED), group, uri_root, more)
+
+
+def listed(files: DataFrame, root: str, uri_root: str | None) -> DataFrame:
+    """``file_path, size_bytes, landed_at`` of a listing by the binaryFile source,
+    and the name that other sources have for the file."""
+    path = F.col("path") if uri_root is None else rebase(F.col("path"), root, uri_root)
+    return files.select(path.alias("file_path"), F.col("length").alias("size_bytes"),
+                        F.col("modificationTime").alias("landed_at"), F.col("_metadata.file_path").alias("_source"))
+
+
+def from_files(spark: SparkSession, root: str, listing: DataFrame, group: list[str], uri_root: str | None = None,
+               more: bool = False) -> Staging:
+    """The objects of ``listing``, with the records of the files in ``group``.
+
+    Files are read as lines, so a large file is split over many tasks like
+    any text file; :func:`records_from_lines` puts records back together.  The
+    records are kept in the session's checkpoint folder, so that headers and
+    records come from one reading of the files."""
+    files = spark.read.format("text").option("recursiveFileLookup", True).option("lineSep", "\n").load(root)
+    lines = files.where(F.col("_metadata.file_path").isin(group)).select(
         plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
     session.checkpoint_root(spark)
-    recs = records_from_lines(lines).withColumn("file_path", canonical(F.col("file_path"))).checkpoint()
+    path = F.col("file_path") if uri_root is None else rebase(F.col("file_path"), root, uri_root)
+    recs = records_from_lines(lines).withColumn("file_path", path).checkpoint()
     headers = recs.where(F.col("record_no") == -1).select("file_path", F.col("text").alias("header"))
-    objects = listing.drop("_source").join(headers, "file_path", "left")
-    return Staging(objects, recs.where(F.col("record_no") >= 0))
+    return Staging(listing.drop("_source").join(headers, "file_path", "left"), recs.where(F.col("record_no") >= 0), more)
 
 
 def _quote_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
@@ -155,19 +173,6 @@ def file_lines(raw: DataFrame, root: str, uri_root: str | None = None) -> DataFr
     return files
 
 
-def split_files(raw: DataFrame, root: str, uri_root: str | None = None) -> Staging:
-    """Objects and records from whole-file text rows (see :func:`file_lines`)."""
-    files = file_lines(raw, root, uri_root)
-    objects = files.select(
-        "file_path", "size_bytes", "landed_at",
-        F.when(F.size("lines") > 0, F.element_at("lines", 1)).alias("header"),
-    )
-    records = files.select(
-        "file_path", F.posexplode("lines").alias("pos", "text")
-    ).where("pos > 0").select("file_path", (F.col("pos") - 1).cast("long").alias("record_no"), "text")
-    return Staging(objects, records)
-
-
 def plain_path(path: Column) -> Column:
     """A file source's path as listings spell it: without percent codes."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
