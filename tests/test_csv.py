@@ -152,3 +152,49 @@ def test_ingested_files_are_not_opened_again(spark, tmp_path):
     assert [r["records"] for r in again["ingested"].collect()] == [1]
     log = eventlog.read_log(spark, f"{lake}/db/a table")
     assert sorted((r["ID"], r["NEW"]) for r in log.collect()) == [("1", None), ("2", None), ("3", "x")]
+
+
+def test_records_across_splits_and_batches(spark, tmp_path):
+    import random
+
+    from tidelog.sources import staging
+
+    # Made-up files: quoted fields over many lines, one never closed, one file without any quote.
+    rng = random.Random(8)
+    folder = tmp_path / "stage" / "db" / "T"
+    folder.mkdir(parents=True)
+    want = {}
+    for f in range(4):
+        records = [f"I,{n}," + ("plain" if f == 3 else rng.choice(["x", '"a\nb"', '"' + "\n" * 9 + '"', '"q""\n,\n"""', 'stray "']))
+                   for n in range(60)] + ['I,60,"open\nto the end\nI,61,x'] * (f == 2)
+        (folder / f"2024010{f + 1}-000000000.csv").write_text("Op,ID,NOTE\n" + "\n".join(records) + "\n")
+        want |= {(f"2024010{f + 1}", n): text for n, text in enumerate(records)}
+    settings = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        st = staging.from_directory(spark, str(tmp_path / "stage"), uri_root="s3a://b")
+        got = {(r["file_path"].rsplit("/", 1)[1][:8], r["record_no"]): r["text"] for r in st.records.collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert got == want
+    assert {r["header"] for r in st.objects.collect()} == {"Op,ID,NOTE"}
+
+
+def test_a_backlog_is_read_in_groups(spark, tmp_path):
+    from tidelog.plans import ingest
+    from tidelog.sources import eventlog, staging
+
+    # Made-up files, one of them with a name that is never accepted.
+    folder = tmp_path / "stage" / "T"
+    folder.mkdir(parents=True)
+    for n in range(5):
+        (folder / f"20240101-00000000{n}.csv").write_text(f"Op,ID\nI,{n}\n")
+    (folder / "notes.csv").write_text("Op,ID\nI,9\n")
+    st = staging.from_directory(spark, str(tmp_path / "stage"), uri_root="s3a://b", limit=2)
+    assert st.more and st.records.count() == 2 and st.objects.count() == 3
+    done = ingest.ingest_staging_root(spark, str(tmp_path / "stage"), str(tmp_path / "lake"), uri_root="s3a://b", group_files=2)
+    assert done["ingested"].count() == 5 and done["rejected"].count() == 1
+    assert sorted(r["ID"] for r in eventlog.read_log(spark, f"{tmp_path}/lake/T").collect()) == list("01234")

@@ -77,6 +77,17 @@ def test_snapshot_files_hold_sorted_disjoint_key_ranges(spark, sf001):
         assert hi < lo
 
 
+def test_stored_order_is_not_sorted_again(spark, sf001, plan_of):
+    store = session.work_dir(spark, "plan-order")
+    log = ds.log(spark, sf001, "account_events")
+    eventlog.write_snapshot(snap.rebuild(log, ["ID"], "2024-03-31"), store, "2024-03-31", ["ID"], files=3)
+    ranked = eventlog.in_stored_order(spark, store, "2024-03-31").select("position", "ID")
+    rows = sorted((r["position"], r["ID"] or "") for r in ranked.collect())
+    assert [p for p, _ in rows] == list(range(1, len(rows) + 1)) and [i for _, i in rows] == sorted(i for _, i in rows)
+    text = plan_of(ranked)
+    assert "rangepartitioning" not in text and "SortMergeJoin" not in text
+
+
 def test_no_pairwise_joins(spark, sf001):
     from tidelog.plans import store_queries
 

@@ -12,7 +12,7 @@ import tempfile
 import urllib.parse
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,6 +61,18 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def listing(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
+    """``path, length, modificationTime`` of the files under ``root`` whose names
+    match ``names``, without their content.
+
+    Spark deals out files by their size, which says nothing about a listing, so
+    this one has its own session in which all cores get a like share of the files."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 50))
+    files = own.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", names).load(root)
+    return DataFrame(files._jdf, spark).select("path", "length", "modificationTime", "_metadata")
+
+
 def storage_time(spark: SparkSession, folder: str) -> int:
     """The time of the storage that holds ``folder``, in milliseconds, to compare
     with the times of its files: that of an empty file made and removed here."""

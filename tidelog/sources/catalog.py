@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog import session
 from tidelog.functions import names
 from tidelog.operators.sequence import with_position
 
@@ -73,13 +74,7 @@ def lake_files(spark: SparkSession, root: str) -> DataFrame:
     (relative to the root) and change day.  Spark's listing leaves out
     ``_temporary`` leftovers, markers and other hidden files; only paths are
     read, not file contents."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.parquet")
-        .load(root)
-        .select("path")
-    )
+    files = session.listing(spark, root, "*.parquet")
     inside = re.escape(re.sub(r"^[A-Za-z][\w+.-]*:/*|^/+", "", root).rstrip("/"))
     rel = F.regexp_extract("path", r"^(?:[A-Za-z][\w+.-]*:)?/*" + inside + r"/(.*)/cdc_year=", 1)
     day = F.regexp_extract("path", r"/cdc_year=(\d+)/cdc_month=(\d+)/cdc_day=(\d+)/", 0)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,6 +193,20 @@ def read_base(spark: SparkSession, store: str, as_of) -> DataFrame | None:
     return df.withColumn(SNAPSHOT_DATE, F.lit(as_date(as_of)).cast("date"))
 
 
+def in_stored_order(spark: SparkSession, store: str, as_of) -> DataFrame:
+    """A snapshot written as key ranges (:func:`write_snapshot`) with ``position``,
+    the 1-based rank of each row by key.  It follows from the order of the files,
+    their sizes and a row's place in its file, so nothing is sorted again."""
+    path = snapshot_partition(store, as_of)
+    rows = spark.read.parquet(path).select("*", F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("_part"),
+                                           F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_part", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_part", "_file").agg(F.count("*").alias("_size")).select(
+        "_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(files), "_file").withColumn("position", F.col("_before") + F.col("_row") + 1).drop(
+        "_part", "_file", "_row", "_before")
+
+
 def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """Every date of a snapshot store, schemas merged, with the snapshot
     date as a date column."""
@@ -227,10 +241,7 @@ def first_day_written_since(spark: SparkSession, log_path: str, since: int):
     complete, first = journal.first_day_since(spark, log_path, since)
     if complete:
         return first
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
-        .load(log_path).where(F.col("modificationTime") >= F.timestamp_millis(F.lit(since))).select("path")
-    )
+    files = session.listing(spark, log_path, "*.parquet").where(F.col("modificationTime") >= F.timestamp_millis(F.lit(since)))
     part = lambda name: F.regexp_extract("path", rf"/cdc_{name}=(\d+)/", 1).cast("int")
     return files.agg(F.min(F.make_date(part("year"), part("month"), part("day")))).first()[0]
 

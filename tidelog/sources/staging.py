@@ -23,11 +23,12 @@ import os
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog import session
 from tidelog.functions import csv, names
+from tidelog.sources import splits
 
 ACCEPTED_KINDS = ("load", "change")
 #: Files read at once from a directory: their names pass through the driver.
@@ -64,7 +65,7 @@ def from_directory(spark: SparkSession, root: str, uri_root: str | None = None,
     Hidden objects (``_SUCCESS``, ``_temporary/...``) are not listed by
     Spark's file index and so never appear here.
     """
-    listing = listed(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root, uri_root)
+    listing = listed(session.listing(spark, root), root, uri_root)
     if done is not None:
         listing = listing.join(done.select("file_path"), "file_path", "left_anti")
     listing = classify(listing).withColumn("_read", F.col("kind").isin(*ACCEPTED_KINDS))
@@ -87,9 +88,8 @@ def from_files(spark: SparkSession, root: str, listing: DataFrame, group: list[s
     """The objects of ``listing``, with the records of the files in ``group``.
 
     Files are read as lines, so a large file is split over many tasks like
-    any text file; :func:`records_from_lines` puts records back together.  The
-    records are kept in the session's checkpoint folder, so that headers and
-    records come from one reading of the files."""
+    any text file; :func:`tidelog.sources.splits.records` puts records back
+    together where they were read."""
     files = spark.read.format("text").option("recursiveFileLookup", True).option("lineSep", "\n").load(root)
     lines = files.where(F.col("_metadata.file_path").isin(group)).select(
         plain_path(F.col("_metadata.file_path")).alias("file_path"),
@@ -97,67 +97,12 @@ def from_files(spark: SparkSession, root: str, listing: DataFrame, group: list[s
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
-    session.checkpoint_root(spark)
     path = F.col("file_path") if uri_root is None else rebase(F.col("file_path"), root, uri_root)
-    recs = records_from_lines(lines).withColumn("file_path", path).checkpoint()
+    recs = splits.records(lines).withColumn("file_path", path)
     headers = recs.where(F.col("record_no") == -1).select("file_path", F.col("text").alias("header"))
     return Staging(listing.drop("_source").join(headers, "file_path", "left"), recs.where(F.col("record_no") >= 0), more)
 
 
-def _quote_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``_was_closed`` and ``_was_open``: whether quotes are open before each
-    row of ``order``, if they were closed or open before its first row.
-
-    ``_if_closed`` and ``_if_open`` tell the same for the end of each row.  Where
-    both agree, the row settles the state whatever came before it; after that,
-    only the number of rows that turn the state round counts.
-    """
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    closed, opened = F.col("_if_closed"), F.col("_if_open")
-    turned = F.coalesce(F.sum((closed & ~opened).cast("int")).over(before), F.lit(0)) % 2 == 1
-    rows = rows.withColumn("_turned", turned)
-    settled = F.when(closed == opened, closed != F.col("_turned"))
-    rows = rows.withColumn("_settled", F.last(settled, ignorenulls=True).over(before))
-    state = lambda first: F.coalesce("_settled", F.lit(first)) != F.col("_turned")
-    return rows.withColumn("_was_closed", state(False)).withColumn("_was_open", state(True)).drop("_turned", "_settled")
-
-
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """``file_path, record_no, text`` from ordered lines
-    (``file_path, block, pos, line``; ``pos`` increases within a split).
-    The header gets ``record_no = -1``.
-
-    A line starts a record when no quoted field is open before it.  That is
-    found inside each split for both states it may start in, then over the
-    splits of a file, one row per split, so no file is gathered into one task.
-    A quoted field that is never closed takes the rest of its file.
-    """
-    order = Window.partitionBy("file_path", "block").orderBy("pos")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    line = F.col("line")
-    marked = _quote_state(
-        lines.withColumn("_if_closed", csv.leaves_open(line))
-        .withColumn("_if_open", ~F.contains(line, F.lit('"')) | csv.leaves_open(F.concat(F.lit('"'), line))), order)
-    marked = marked.withColumn("_n_closed", F.sum((~F.col("_was_closed")).cast("long")).over(upto)).withColumn(
-        "_n_open", F.sum((~F.col("_was_open")).cast("long")).over(upto))
-
-    end = lambda was: F.max_by(F.when(F.col(was), F.col("_if_open")).otherwise(F.col("_if_closed")), "pos")
-    splits = marked.groupBy("file_path", "block").agg(
-        end("_was_closed").alias("_if_closed"), end("_was_open").alias("_if_open"),
-        F.max("_n_closed").alias("_all_closed"), F.max("_n_open").alias("_all_open"))
-    by_file = Window.partitionBy("file_path").orderBy("block")
-    starts = F.when(F.col("_was_closed"), F.col("_all_open")).otherwise(F.col("_all_closed"))
-    earlier = F.sum(starts).over(by_file.rowsBetween(Window.unboundedPreceding, -1))
-    splits = _quote_state(splits, by_file).select(
-        "file_path", "block", F.col("_was_closed").alias("_opened"), F.coalesce(earlier, F.lit(0)).alias("_offset"))
-
-    number = F.col("_offset") + F.when(F.col("_opened"), F.col("_n_open")).otherwise(F.col("_n_closed")) - 2
-    grouped = marked.join(splits, ["file_path", "block"]).groupBy("file_path", number.alias("record_no")).agg(
-        F.array_sort(F.collect_list(F.struct("block", "pos", "line"))).alias("_parts"))
-    return grouped.select(
-        "file_path", "record_no", F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"))
-
-
 def file_lines(raw: DataFrame, root: str, uri_root: str | None = None) -> DataFrame:
     """One row per file: ``file_path, size_bytes, landed_at, lines`` (its
     records, header first) from whole-file text rows (``value`` plus the
