@@ -5,12 +5,13 @@ import contextlib
 import datetime as dt
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_current import SCHEMA, ev
 from tidelog import session
 from tidelog.operators import snapshot as snap
-from tidelog.plans import daily, ingest
+from tidelog.plans import daily, ingest, maintenance
 from tidelog.plans.current import CurrentTable
 from tidelog.sources import catalog, eventlog, journal
 
@@ -110,3 +111,32 @@ def test_the_journal_tells_late_days_and_columns(spark):
     # An append that never finished may have stored anything, so the files are listed.
     assert journal.first_day_since(spark, log_path, read_at)[0] is False
     assert eventlog.first_day_written_since(spark, log_path, read_at - 10_000) == dt.date(2024, 1, 3)
+
+
+def test_a_compaction_cut_off_midway_loses_no_event(spark, monkeypatch):
+    log_path = session.work_dir(spark, "compact") + "/T"
+    rows = [ev("I", "a", "1", "20240101-000000000"), ev("U", "a", "2", "20240102-000000000"), ev("I", "b", "1", "20240101-000000000", 1),
+            ev("I", "c", "1", "20240103-000000000"), ev("D", "c", None, "20240104-000000000"), ev("U", "a", "3", "20240109-000000000")]
+    eventlog.append_log(spark.createDataFrame(rows, SCHEMA), log_path)
+    full = eventlog.read_log(spark, log_path).checkpoint()
+    frames = type(full)
+    limit = frames.limit
+
+    def cut_off(frame, n):
+        raise RuntimeError("made up for the test")
+
+    # The days that keep events are replaced, then the run stops before it empties the others.
+    monkeypatch.setattr(frames, "limit", cut_off)
+    with pytest.raises(RuntimeError):
+        maintenance.compact_log(spark, log_path, ["ID"], "2024-01-06")
+    monkeypatch.setattr(frames, "limit", limit)
+    late = spark.createDataFrame([ev("U", "b", "5", "20240102-000000000", 7)], SCHEMA)
+    eventlog.append_log(late, log_path)
+    assert maintenance.compact_log(spark, log_path, ["ID"], "2024-01-06")
+    assert maintenance.compact_log(spark, log_path, ["ID"], "2024-01-06") == []
+    log = eventlog.read_log(spark, log_path)
+    assert sorted((r["ID"], r["V"]) for r in log.collect()) == [("a", "2"), ("a", "3"), ("b", "5"), ("c", None)]
+    for day in ("2024-01-05", "2024-01-09"):
+        assert _rows(snap.rebuild(log, ["ID"], day)) == _rows(snap.rebuild(full.unionByName(late), ["ID"], day))
+    with pytest.raises(ValueError):
+        maintenance.compact_log(spark, log_path, [], "2024-01-06")

@@ -223,6 +223,51 @@ def key_history(spark: SparkSession, root: str) -> DataFrame:
     return history.versions(_account(spark, root), "ID")
 
 
+def key_history_composite(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every (ORDER_ID, LINE_NO) with its validity interval; a
+    reload does not end keys that it omits."""
+    return history.versions(_order_line(spark, root), ds.ORDER_LINE_KEY)
+
+
+def account_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a single ACCOUNT field, with its old and new value."""
+    fields = ["NAME", "STATUS", "BALANCE", "CURRENCY", "REGION", "NOTES", "UPDATED_AT", "EMAIL"]
+    return history.field_changes(_account(spark, root), "ID", fields)
+
+
+def order_events_with_account(spark: SparkSession, root: str) -> DataFrame:
+    """Every ORDER_LINE event with the status and region that its account had at
+    that moment; NULL if the account was deleted then, or not there yet."""
+    events = _order_line(spark, root).select(
+        "cdc_filename", "cdc_file_seq", "Op", *ds.ORDER_LINE_KEY, "ACCOUNT_ID", "cdc_last_modified").dropDuplicates(["cdc_filename", "cdc_file_seq"])
+    values = {"cdc_file_seq": "account_seq", "STATUS": "account_status", "REGION": "account_region"}
+    return history.with_version(events, "ACCOUNT_ID", _account(spark, root), "ID", values).drop("cdc_last_modified")
+
+
+def snapshot_keyless_compact(spark: SparkSession, root: str) -> DataFrame:
+    """The keyless audit log on 2024-03-31 with each event once, however often
+    a retried ingest stored it."""
+    return snap.rebuild(_audit(spark, root).dropDuplicates(["cdc_filename", "cdc_file_seq"]), None, LAST_DAY)
+
+
+def reconcile_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Where the full load of 2024-03-15 disagrees with the ORDER_LINE state that
+    the changes before it add up to: changes that the feed lost."""
+    log, fields = _order_line(spark, root), ["ACCOUNT_ID", "SKU", "QTY", "UNIT_PRICE", "STATE"]
+    load = snap.day_slice(log, "2024-03-15", "2024-03-15").where("Op = 'L'")
+    earlier = log.where(F.col("cdc_file_seq") < load.agg(F.min("cdc_file_seq")).scalar())
+    side = lambda rows, name: snap.winners(rows, ds.ORDER_LINE_KEY).select(
+        snap.key_text(ds.ORDER_LINE_KEY).alias("key"), F.struct(*ds.ORDER_LINE_KEY, *fields, "cdc_file_seq", "Op").alias(name))
+    both = side(earlier, "state").where(snap.is_live(F.col("state.Op"))).join(side(load, "load"), "key", "full")
+    differing = F.filter(F.array(*(F.when(~F.col(f"state.{c}").eqNullSafe(F.col(f"load.{c}")), c) for c in fields)), lambda c: c.isNotNull())
+    in_state, in_load = F.col("state").isNotNull(), F.col("load").isNotNull()
+    finding = F.when(~in_load, "only_state").when(~in_state, "only_load").when(F.size(differing) > 0, "different")
+    return both.select(
+        *(F.when(in_load, F.col(f"load.{k}")).otherwise(F.col(f"state.{k}")).alias(k) for k in ds.ORDER_LINE_KEY), finding.alias("finding"),
+        F.when(in_state & in_load, differing).otherwise(F.array().cast("array<string>")).alias("differing"),
+        F.col("state.cdc_file_seq").alias("state_seq"), F.col("load.cdc_file_seq").alias("load_seq")).where("finding IS NOT NULL")
+
+
 def approx_distinct_keys_daily(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct non-NULL keys changed per keyed table and day
     (HyperLogLog++ with 1% relative error)."""

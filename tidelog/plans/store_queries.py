@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tidelog import session
 from tidelog.functions import names
 from tidelog.operators import snapshot as snap
-from tidelog.operators.sequence import with_position
 from tidelog.plans import dataset as ds
 from tidelog.plans import daily, ingest
 from tidelog.plans.current import CurrentTable
@@ -112,8 +111,7 @@ def key_sorted_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Position of each ACCOUNT row of 2024-03-31 in key (string) order, as
     written: files hold disjoint, sorted key ranges."""
     store = _account_store(spark, root, [MARCH_31])
-    rows = eventlog.read_snapshot(spark, store, MARCH_31).select("ID", "cdc_file_seq")
-    return with_position(rows, [(F.col("ID"), True)]).select("position", "ID", "cdc_file_seq")
+    return eventlog.in_stored_order(spark, store, MARCH_31).select("position", "ID", "cdc_file_seq")
 
 
 def has_previous_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +193,17 @@ def dedupe_event_log(spark: SparkSession, root: str) -> DataFrame:
     return eventlog.read_log(spark, path)
 
 
+def compact_event_log(spark: SparkSession, root: str) -> DataFrame:
+    """A stored ACCOUNT log whose events before 2024-03-15 are reduced to the
+    last one of each key, read back."""
+    from tidelog.plans.maintenance import compact_log
+
+    lake = write_lake(spark, root, session.work_dir(spark, "lake"), ["account_events"])
+    path = f"{lake}/{ds.ACCOUNT}"
+    compact_log(spark, path, ds.ACCOUNT_KEY, dt.date(2024, 3, 15))
+    return eventlog.read_log(spark, path)
+
+
 def scan_key_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The key catalog as stored, with row positions."""
     return catalog.read_key_catalog(spark, f"{root.rstrip('/')}/key_catalog.parquet")
