@@ -1,8 +1,12 @@
 """Estimates stay within their stated bounds of the exact answers."""
 
+import tracemalloc
+
+import pandas as pd
 import pytest
 
 from tests.helpers import duck
+from tidelog.operators import heavy_hitters
 from tidelog.plans import log_queries
 
 
@@ -40,3 +44,14 @@ def test_approx_top_keys(spark, size):
         if c < 0.009 * total:
             assert k not in got
     assert "1" in got
+
+
+def test_frequent_keys_are_found_in_little_memory():
+    """One key in fifty rows is "often"; all others are there once."""
+    batches = (pd.DataFrame({"k": ["often" if i % 50 == 0 else f"{b}-{i}" for i in range(2_000)]}) for b in range(150))
+    tracemalloc.start()
+    found = pd.concat(heavy_hitters._local_candidates("k", 0.02)(batches))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(found["k"]) == ["often"]
+    assert peak < 5_000_000

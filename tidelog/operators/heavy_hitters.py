@@ -7,9 +7,12 @@ at least one partition (otherwise its total would stay below
 ``share * N``).  So:
 
 1. each partition counts its own keys (Arrow batches in ``mapInPandas``)
-   and proposes those with at least ``share`` of its rows: at most
-   ``1 / share`` candidates per partition, whatever the data;
-2. the candidates, bounded by ``partitions / share`` rows, are broadcast and
+   and proposes those that may have ``share`` of its rows.  It holds only
+   ``4 / share`` counts from one batch to the next: with more, all are lowered
+   alike, by no more than a quarter of ``share`` of the rows in the end, and
+   what was taken off is added again before the choice.  So no frequent key is
+   missed, and there are fewer than ``2 / share`` candidates per partition;
+2. the candidates, bounded by ``2 * partitions / share`` rows, are broadcast and
    counted exactly over the table (map-side partial counts, tiny shuffle).
 
 The result is exact: every key at or above the share, with its true count.
@@ -17,6 +20,7 @@ The result is exact: every key at or above the share, with its true count.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,16 +30,22 @@ from pyspark.sql import types as T
 
 
 def _local_candidates(key: str, share: float):
+    held = math.ceil(4 / share)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = None
-        rows = 0
+        rows = lowered = 0
         for b in batches:
             rows += len(b)
             vc = b[key].value_counts(dropna=True)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > held:
+                cut = counts.nlargest(held + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+                lowered += cut
         if counts is None or rows == 0:
             return
-        keep = counts[counts >= share * rows]
+        keep = counts[counts + lowered >= share * rows]
         if len(keep):
             yield pd.DataFrame({key: keep.index.astype(object)})
 
