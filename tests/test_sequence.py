@@ -4,6 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from tidelog import session
+from tidelog.operators import sequence
 from tidelog.operators.sequence import with_next, with_position, with_previous
 
 
@@ -36,6 +38,24 @@ def test_with_next_and_previous(spark):
     assert got == want
 
 
+def test_neighbours_across_the_spans_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "GROUP_ROWS", 500)
+    test_with_next_and_previous(spark)
+
+
+def test_rows_are_moved_once_for_their_neighbours(spark, plan_of):
+    df = spark.createDataFrame(_data() * 2, "k string, seq string, v long")
+    got = with_previous(df, ["k"], F.substring("seq", 1, 3), [F.col("seq")], ["v"])
+    assert got.count() == 3000
+    moved = [x for x in plan_of(got).splitlines() if x.startswith("Arguments: hashpartitioning(_group") and "_span" in x]
+    assert sum("REPARTITION" in x for x in moved) == 1 and len(moved) == 3  # the others: edges of spans
+
+
+def test_large_tables_get_more_tasks(spark):
+    df = spark.range(10)
+    assert session.dealt_out(df, 40 * session.TASK_ROWS, "id").rdd.getNumPartitions() == 41
+
+
 def test_with_position(spark):
     rows = _data()
     df = spark.createDataFrame(rows, "k string, seq string, v long")

@@ -2,9 +2,9 @@
 
 Events of a key are ordered by ``cdc_file_seq``, ties by the base name of
 ``cdc_filename``; copies of one event (same file and sequence key) count
-once.  Neighbours are found within each hour of changes and linked across hours
-(:mod:`tidelog.operators.sequence`), so a key holding a large share of the log
-is spread over many tasks.
+once.  Neighbours of a key with very many events are found within each hour of
+changes and linked across hours (:mod:`tidelog.operators.sequence`), so a key
+holding a large share of the log is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def field_changes(log: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``column_name, old_value, new_value, changed_at`` for every column whose
     value differs between two events of a key that follow each other and are both
     live.  Values are compared as exact strings, NULL as a value of its own."""
-    ev = distinct_events(log.select(key, "cdc_filename", "cdc_file_seq", "Op", "cdc_last_modified", *columns), key)
+    ev = log.dropna(subset=[key]).select(key, "cdc_filename", "cdc_file_seq", "Op", "cdc_last_modified", *columns)
     both = with_previous(ev.withColumn("live", is_live()), [key], _change_hour(), _order(), ["live", *columns])
     pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"prev_{c}").alias("old_value"), F.col(c).alias("new_value")) for c in columns))
     changed = both.where("live AND prev_live").select(

@@ -2,10 +2,11 @@
 or the whole table landing in one task.
 
 ``lead`` over ``Window.partitionBy(key)`` sends every event of a key to a
-single task.  :func:`with_next` and :func:`with_previous` divide a key's events
-into *spans* that follow one another, such as hours: neighbours are found
-inside each span, and the events at its edges are linked through one row per
-key and span.
+single task.  :func:`with_next` and :func:`with_previous` divide the events of a
+key with very many into *spans* that follow one another, such as hours:
+neighbours are found inside each span, and the events at its edges are linked
+through one row per key and span.  Keys with fewer events stay whole, so every row
+is moved only once.
 """
 
 from __future__ import annotations
@@ -15,13 +16,22 @@ from pyspark.sql import functions as F
 
 from tidelog import session
 
+#: A group with more rows than this is divided into spans.
+GROUP_ROWS = 100_000
+
 
 def _with_neighbour(df, group, span, order, values, prefix, shift, edge) -> DataFrame:
-    rows = df.withColumn("_group", F.struct(*group)).withColumn("_span", span)
-    spans = rows.groupBy("_group", "_span").agg(edge(F.struct(*values), F.struct(*order)).alias("_edge"))
+    rows = df.withColumn("_group", F.struct(*group))
+    large = rows.groupBy("_group").agg(F.count("*").alias("_size")).where(F.col("_size") > GROUP_ROWS).select("_group", F.lit(True).alias("_large"))
+    rows = rows.join(F.broadcast(large), "_group", "left").withColumn("_span", F.struct(F.when(F.col("_large"), span).alias("span")))
+    spans = rows.where("_large").groupBy("_group", "_span").agg(edge(F.struct(*values), F.struct(*order)).alias("_edge"))
     spans = spans.withColumn("_beyond", shift("_edge").over(Window.partitionBy("_group").orderBy("_span"))).drop("_edge")
-    inside = Window.partitionBy("_group", "_span").orderBy(*order)
-    near = rows.withColumn("_near", shift(F.struct(*values)).over(inside)).join(spans, ["_group", "_span"], "left")
+    places = {f"_order{i}": c for i, c in enumerate(order)}
+    inside = Window.partitionBy("_group", "_span").orderBy(*places)
+    # Copies of a row follow each other.
+    dealt = session.dealt_out(rows, df.count(), "_group", "_span").withColumns(places)
+    once = dealt.withColumn("_before", F.lag(F.struct(*places)).over(inside)).where(~F.col("_before").eqNullSafe(F.struct(*places)))
+    near = once.withColumn("_near", shift(F.struct(*values)).over(inside)).join(spans, ["_group", "_span"], "left")
     found = F.coalesce("_near", "_beyond")
     return near.select(*df.columns, *(found[v].alias(f"{prefix}{v}") for v in values))
 
@@ -31,8 +41,9 @@ def with_next(df: DataFrame, group: list[str], span: Column, order: list[Column]
     """Add ``<prefix><v>`` for each column in ``values``: the value of the next
     row of the same ``group`` in ``order``, NULL for a group's last row.
 
-    ``order`` makes the order total within a group; ``span`` is not NULL and
-    never decreases along it.  NULL is a group like any other.
+    ``order`` makes the order total within a group: rows that are equal in it are
+    copies, of which one stays.  ``span`` is not NULL and never decreases along it.
+    NULL is a group like any other.
     """
     return _with_neighbour(df, group, span, order, values, prefix, F.lead, F.min_by)
 
