@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.test_current import SCHEMA, ev
 from tidelog import session
 from tidelog.operators import snapshot as snap
-from tidelog.plans import daily, ingest, maintenance
+from tidelog.plans import daily, dataset as ds, ingest, maintenance, store_queries
 from tidelog.plans.current import CurrentTable
 from tidelog.sources import catalog, eventlog, journal
 
@@ -140,3 +140,12 @@ def test_a_compaction_cut_off_midway_loses_no_event(spark, monkeypatch):
         assert _rows(snap.rebuild(log, ["ID"], day)) == _rows(snap.rebuild(full.unionByName(late), ["ID"], day))
     with pytest.raises(ValueError):
         maintenance.compact_log(spark, log_path, [], "2024-01-06")
+
+
+def test_a_backfill_replays_only_the_last_days(spark, sf001, monkeypatch):
+    lake = store_queries.write_lake(spark, sf001, session.work_dir(spark, "lake"), ["account_events"])
+    replayed, advance = [], snap.advance
+    monkeypatch.setattr(snap, "advance", lambda base, log, keys, start, day, *more: replayed.append((start, day)) or advance(base, log, keys, start, day, *more))
+    days = [dt.date(2024, 3, d) for d in range(10, 14)]
+    daily.backfill(spark, f"{lake}/{ds.ACCOUNT}", session.work_dir(spark, "snapshots"), ds.ACCOUNT_KEY, days[0], days[-1])
+    assert replayed == list(zip(days, days[1:]))

@@ -57,18 +57,19 @@ def build_snapshot(spark: SparkSession, log: DataFrame, store: str, keys: list[s
 
 def snapshot_table(spark: SparkSession, log_path: str, store: str, keys: list[str] | None,
                    as_of, replay_from=None, files: int | None = None,
-                   log: DataFrame | None = None, read_at: int | None = None) -> SnapshotRun:
+                   log: DataFrame | None = None, read_at: int | None = None, same_log: bool = False) -> SnapshotRun:
     """Write the snapshot of ``as_of`` for the log at ``log_path`` into
     ``store``; ``replay_from`` lowers the replay start when files stamped
     before the base landed after it.  ``log`` may pass the log already read,
-    and ``read_at`` the storage time just before that.
+    and ``read_at`` the storage time just before that.  With ``same_log`` the day
+    before was made from the same ``log``, so no file can have come since.
 
     A keyed snapshot is stored in key buckets, so that the next one moves only
     the changes; with ``files`` it is stored as so many sorted key ranges."""
     if log is None or read_at is None:
         read_at = session.storage_time(spark, store)
         log = eventlog.read_log(spark, log_path)
-    df, method = build_snapshot(spark, log, store, keys, as_of, replay_from, log_path)
+    df, method = build_snapshot(spark, log, store, keys, as_of, replay_from, None if same_log else log_path)
     if keys and not files:
         rows = eventlog.write_buckets(df, store, as_of, keys)
     else:
@@ -87,7 +88,7 @@ def backfill(spark: SparkSession, log_path: str, store: str, keys: list[str] | N
     read_at = session.storage_time(spark, store)
     log = eventlog.read_log(spark, log_path)
     while day <= end:
-        runs.append(snapshot_table(spark, log_path, store, keys, day, log=log, read_at=read_at))
+        runs.append(snapshot_table(spark, log_path, store, keys, day, log=log, read_at=read_at, same_log=bool(runs)))
         day += dt.timedelta(days=1)
     return runs
 
