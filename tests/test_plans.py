@@ -5,6 +5,7 @@ import glob
 import io
 
 import pyarrow.parquet as pq
+import pytest
 
 from tidelog import session
 from tidelog.operators import snapshot as snap
@@ -55,6 +56,13 @@ def test_live_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [In(Op, [I,L,S,U])]" in text
 
 
+@pytest.mark.parametrize("report", ["file_inventory"])
+def test_large_logs_are_grouped_by_more_tasks(spark, sf001, monkeypatch, report):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    text = plan(getattr(log_queries, report)(spark, sf001))
+    assert "REPARTITION_BY_NUM" in text
+
+
 def test_column_pruning(spark, sf001):
     text = plan(log_queries.file_lineage(spark, sf001))
     schema = next(x for x in text.splitlines() if x.startswith("ReadSchema"))
