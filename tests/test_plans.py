@@ -56,7 +56,7 @@ def test_live_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [In(Op, [I,L,S,U])]" in text
 
 
-@pytest.mark.parametrize("report", ["file_inventory", "duplicate_appends"])
+@pytest.mark.parametrize("report", ["file_inventory", "duplicate_appends", "change_counts_daily"])
 def test_large_logs_are_grouped_by_more_tasks(spark, sf001, monkeypatch, report):
     monkeypatch.setattr(session, "TASK_ROWS", 100)
     text = plan(getattr(log_queries, report)(spark, sf001))
