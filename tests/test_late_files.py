@@ -149,3 +149,14 @@ def test_a_backfill_replays_only_the_last_days(spark, sf001, monkeypatch):
     days = [dt.date(2024, 3, d) for d in range(10, 14)]
     daily.backfill(spark, f"{lake}/{ds.ACCOUNT}", session.work_dir(spark, "snapshots"), ds.ACCOUNT_KEY, days[0], days[-1])
     assert replayed == list(zip(days, days[1:]))
+
+
+def test_copies_of_a_large_day_are_removed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    path = session.work_dir(spark, "large-day") + "/T"
+    events = spark.createDataFrame([ev("I", str(n), "1", "20240101-000000000", n) for n in range(400)], SCHEMA)
+    eventlog.append_log(events.unionByName(events).coalesce(1), path)
+    maintenance.dedupe_log(spark, path)
+    log = eventlog.read_log(spark, path)
+    assert _rows(log) == sorted((str(n), "1") for n in range(400))
+    assert len(log.inputFiles()) > 1

@@ -20,7 +20,7 @@ def duplicated_days(spark: SparkSession, path: str) -> list[tuple[int, int, int]
     """Change days of the log at ``path`` that hold copies of an event."""
     log = eventlog.read_log(spark, path)
     rows = (
-        log.groupBy(*PARTITIONS, "cdc_filename", "cdc_file_seq")
+        session.dealt_out(log, log.count(), "cdc_filename", "cdc_file_seq").groupBy(*PARTITIONS, "cdc_filename", "cdc_file_seq")
         .count()
         .where("count > 1")
         .select(*PARTITIONS)
@@ -49,9 +49,14 @@ def dedupe_log(spark: SparkSession, path: str, work_root: str | None = None) ->
     own = work_root is None
     base = (work_root or session.work_dir(spark, "dedupe")).rstrip("/")
     work = base + "/days"
-    cleaned = eventlog.read_log(spark, path).where(cond).dropDuplicates(["cdc_filename", "cdc_file_seq"])
+    copied = eventlog.read_log(spark, path).where(cond)
+    rows, event = copied.count(), ["cdc_filename", "cdc_file_seq"]
+    # A day is shared by as many tasks as its rows need, so each writes few files.
+    share = F.pmod(F.xxhash64(*event), F.lit(rows // len(days) // session.TASK_ROWS + 1))
+    dealt = session.dealt_out(copied.withColumn("_share", share), rows, *PARTITIONS, "_share")
+    cleaned = dealt.dropDuplicates([*PARTITIONS, "_share", *event]).drop("_share")
     cleaned.write.partitionBy(*PARTITIONS).mode("overwrite").parquet(work)
-    staged = eventlog.in_log_order(spark.read.schema(cleaned.schema).parquet(work))
+    staged = eventlog.in_log_order(session.in_small_splits(spark, lambda own: own.read.schema(cleaned.schema).parquet(work)))
 
     def swap() -> list[dt.date]:
         staged.write.partitionBy(*PARTITIONS).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
