@@ -59,6 +59,16 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "4", "5", "6", "7", "8", "None"]
 
 
+def test_near_copies_are_compared_with_few_others(spark):
+    """A group's lists share their centre, the text that the copies were made from."""
+    rng = random.Random(5)
+    copies = [" ".join(w if rng.random() > 0.03 else f"zz{rng.random()}" for w in prose(9, 200).split()) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    classes = near_duplicates._signatures(rows, 2).selectExpr("doc_id AS id", "n_shingles AS n", "signature")
+    pairs = near_duplicates._centre_pairs(near_duplicates._postings(classes), None, 1, 80)
+    assert pairs.count() < 4 * len(copies)
+
+
 def test_packing_is_whole_and_gapless(docs):
     path = packing.default_tokenizer()
     encode = packing.encoder(path)
