@@ -43,6 +43,15 @@ def test_winner_is_limited_before_the_shuffle(spark, sf001):
     assert text.rfind("Exchange") < text.rfind("WindowGroupLimit") and partial >= 0
 
 
+def test_replaced_events_are_dropped_before_whole_rows_move(spark):
+    rows = [(str(i % 50) if i % 50 else None, f"{i:05}" if i % 7 else None, f"f{i % 3}", i) for i in range(5000)]
+    rows += [("1", "09999", name, n) for n, name in enumerate(("b", "a"))] + [("none", None, "a", 0)]
+    log = spark.createDataFrame(rows, "ID string, cdc_file_seq string, cdc_filename string, n int")
+    left = snap.without_replaced(log, ["ID"])
+    assert left.columns == log.columns and left.count() < 60
+    assert sorted(map(str, snap.winners(left, ["ID"]).collect())) == sorted(map(str, snap.winners(log, ["ID"]).collect()))
+
+
 def test_day_filters_prune_log_partitions(spark, sf001):
     log = eventlog.read_log(spark, _lake_log(spark, sf001))
     text = plan(snap.rebuild(log, ["ID"], "2024-03-15"))
