@@ -1,6 +1,8 @@
 """Tables and logs are read in small splits, whatever the session's own setting.
 The rows are made up for the test."""
 
+import pytest
+
 from tidelog import session
 from tidelog.plans import dataset as ds
 from tidelog.sources import eventlog
@@ -19,3 +21,21 @@ def test_tables_and_logs_are_read_in_small_splits(spark, tmp_path, monkeypatch):
         assert rows.rdd.getNumPartitions() > 50
         assert rows.count() == 20_000
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+def _events(spark, days):
+    return spark.range(3000).selectExpr(
+        "'I' AS Op", "cast(id % 1000 AS string) AS ID", "'s3a://b/t/20240101-000000000.csv' AS cdc_filename",
+        "concat('20240101-000000000', lpad(id, 64, '0')) AS cdc_file_seq", "'x' AS cdc_last_modified",
+        "2024 AS cdc_year", "1 AS cdc_month", f"cast(1 + id % {days} AS int) AS cdc_day")
+
+
+@pytest.mark.parametrize("folders", [2, 100])
+def test_appends_do_not_sort_events_by_day(spark, tmp_path, monkeypatch, folders):
+    monkeypatch.setattr(session, "OPEN_FOLDERS", folders)
+    events = _events(spark, 9)
+    own = session.for_writing(events).sparkSession
+    assert own.conf.get("spark.sql.maxConcurrentOutputFileWriters") == str(folders)
+    assert eventlog.append_log(events, f"{tmp_path}/log") == 3000
+    stored = eventlog.read_log(spark, f"{tmp_path}/log")
+    assert stored.exceptAll(events.select(stored.columns)).isEmpty() and stored.count() == 3000
