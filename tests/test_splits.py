@@ -1,9 +1,12 @@
 """Tables and logs are read in small splits, whatever the session's own setting.
 The rows are made up for the test."""
 
+import glob
+
 import pytest
 
 from tidelog import session
+from tidelog.operators import snapshot as snap
 from tidelog.plans import dataset as ds
 from tidelog.sources import eventlog
 
@@ -39,3 +42,17 @@ def test_appends_do_not_sort_events_by_day(spark, tmp_path, monkeypatch, folders
     assert eventlog.append_log(events, f"{tmp_path}/log") == 3000
     stored = eventlog.read_log(spark, f"{tmp_path}/log")
     assert stored.exceptAll(events.select(stored.columns)).isEmpty() and stored.count() == 3000
+
+
+def test_snapshots_are_written_by_more_tasks_than_the_session_has_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SPLIT_BYTES", 1000)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100b")
+    try:
+        log, store = _events(spark, 9), f"{tmp_path}/store"
+        assert eventlog.write_snapshot(snap.rebuild(log, ["ID"], "2024-01-31"), store, "2024-01-31", ["ID"]) == 1000
+        assert len(glob.glob(f"{store}/cdc_snapshot_date=2024-01-31/*.parquet")) > 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
