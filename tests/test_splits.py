@@ -46,6 +46,7 @@ def test_appends_do_not_sort_events_by_day(spark, tmp_path, monkeypatch, folders
 
 def test_snapshots_are_written_by_more_tasks_than_the_session_has_partitions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "SPLIT_BYTES", 1000)
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100b")
@@ -53,6 +54,7 @@ def test_snapshots_are_written_by_more_tasks_than_the_session_has_partitions(spa
         log, store = _events(spark, 9), f"{tmp_path}/store"
         assert eventlog.write_snapshot(snap.rebuild(log, ["ID"], "2024-01-31"), store, "2024-01-31", ["ID"]) == 1000
         assert len(glob.glob(f"{store}/cdc_snapshot_date=2024-01-31/*.parquet")) > 2
+        assert eventlog.store_buckets(spark, store, log) == 31
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")

@@ -69,6 +69,8 @@ def snapshot_table(spark: SparkSession, log_path: str, store: str, keys: list[st
     if log is None or read_at is None:
         read_at = session.storage_time(spark, store)
         log = eventlog.read_log(spark, log_path)
+    if keys and not files:
+        eventlog.store_buckets(spark, store, log)
     df, method = build_snapshot(spark, log, store, keys, as_of, replay_from, None if same_log else log_path)
     if keys and not files:
         rows = eventlog.write_buckets(df, store, as_of, keys)

@@ -62,6 +62,7 @@ def snapshot_incremental(spark: SparkSession, root: str) -> DataFrame:
     2024-03-31 by replaying log days from 2024-03-29; equals a rebuild."""
     base_day, as_of, replay = dt.date(2024, 3, 29), MARCH_31, dt.date(2024, 3, 29)
     store, log = session.work_dir(spark, "snapshots") + "/" + ds.ACCOUNT, _account(spark, root)
+    eventlog.store_buckets(spark, store, log)
     eventlog.write_buckets(snap.rebuild(log, ds.ACCOUNT_KEY, base_day), store, base_day, ds.ACCOUNT_KEY)
     base = eventlog.read_base(spark, store, base_day)
     df = snap.advance(base, log, ds.ACCOUNT_KEY, replay, as_of, eventlog.store_buckets(spark, store))
